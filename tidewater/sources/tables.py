@@ -43,7 +43,8 @@ def read_json_documents(spark: SparkSession, path: str, schema: StructType | str
     Each file may hold one object or an array of objects; every object
     becomes one row.
     """
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+    return (spark.read.schema(schema).option("multiLine", True)
+            .option("recursiveFileLookup", True).json(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str,
