@@ -120,7 +120,8 @@ def attribute_event_time(attributes="attributes", name: str = "creation_date") -
     text with a zone and converted to UTC.  Missing or unreadable gives null.
     """
     raw = _col(attributes)[name]
-    millis = F.when(raw.rlike(r"^[0-9]+$"), F.timestamp_millis(raw.try_cast("bigint")))
+    # Up to 15 digits: later than year 30000 is no event time (and would overflow).
+    millis = F.when(raw.rlike(r"^[0-9]{1,15}$"), F.timestamp_millis(raw.try_cast("bigint")))
     rfc3339 = F.when(
         raw.rlike(r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$"),
         F.try_to_timestamp(F.upper(F.regexp_replace(raw, r"(\.\d{1,6})\d*", "$1")),

@@ -323,3 +323,11 @@ def question_comment_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     c = comments.select(F.col("post_id").alias("key"), F.struct(*comments.columns).alias("value"))
     grouped = cogroup({"questions": q, "comments": c}, key="key", value="value", key_name="id")
     return grouped.select("id", "questions", "comments")
+
+
+QUESTION_EXTRACT_SQL = """
+SELECT id, title, view_count FROM questions
+WHERE creation_date >= TIMESTAMPTZ '2008-11-25 00:00:00+00'
+  AND creation_date <= TIMESTAMPTZ '2008-11-27 00:00:00+00'
+ORDER BY id LIMIT 1000
+"""

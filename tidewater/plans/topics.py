@@ -498,3 +498,75 @@ def user_post_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = window_bounds(grouped.agg(F.sum("u").cast("bigint").alias("users"),
                                        F.sum("p").cast("bigint").alias("posts")))
     return counts.where((F.col("users") > 0) & (F.col("posts") > 0))
+
+
+_ATTRIBUTE_TIME_SQL = r"""CASE
+  WHEN regexp_full_match(attributes['creation_date'], '[0-9]{1,15}')
+    THEN make_timestamp(CAST(attributes['creation_date'] AS BIGINT) * 1000)
+  WHEN regexp_full_match(attributes['creation_date'],
+                         '\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})')
+    THEN timezone('UTC', try_cast(upper(regexp_replace(attributes['creation_date'], '(\.\d{1,6})\d*', '\1'))
+                                  AS TIMESTAMPTZ))
+END"""
+
+EVENT_TIME_FROM_ATTRIBUTE_SQL = f"""
+SELECT 'posts' AS topic, message_id, publish_time, {_ATTRIBUTE_TIME_SQL} AS event_time FROM post_messages
+UNION ALL
+SELECT 'users', message_id, publish_time, {_ATTRIBUTE_TIME_SQL} FROM user_messages
+"""
+
+UNIFY_MESSAGE_RECORDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS topic, message_id, "
+    + ", ".join((f if f in fields else f"CAST(NULL AS VARCHAR) AS {f}") for f in ALL_FIELDS)
+    + f" FROM {_topic_subquery(cte)} AS {t}_parsed WHERE error IS NULL"
+    for t, cte, fields in (("posts", _POSTS_CTE, POST_FIELDS), ("votes", _VOTES_CTE, VOTE_FIELDS),
+                           ("users", _USERS_CTE, USER_FIELDS)))
+
+POSTS_GROUPED_BY_CREATION_DATE_SQL = _POSTS_CTE + """
+SELECT creation_date, list(id) AS post_ids FROM parsed
+WHERE error IS NULL AND has_creation_date GROUP BY creation_date
+"""
+
+VOTE_TYPE_COUNTS_PER_POST_SQL = _VOTES_CTE + """
+, per_type AS (
+  SELECT post_id, vote_type_id, count(*) AS votes FROM parsed
+  WHERE error IS NULL AND has_post_id GROUP BY ALL
+)
+SELECT post_id,
+       coalesce(map_from_entries(list(struct_pack(k := vote_type_id, v := votes))
+                FILTER (WHERE vote_type_id IS NOT NULL)), MAP {}) AS vote_counts,
+       sum(votes) AS total_votes
+FROM per_type GROUP BY post_id
+"""
+
+POST_VOTE_WINDOWED_COGROUP_SQL = _SIDE_COUNTS_SQL.split(", sides AS (")[0] + """
+, sides AS (
+  SELECT id AS post_id, publish_time, payload, 'p' AS side FROM posts_parsed WHERE error IS NULL AND has_id
+  UNION ALL
+  SELECT post_id, publish_time, payload, 'v' FROM votes_src WHERE error IS NULL AND has_post_id
+)
+SELECT """ + _window_sql(HOUR) + " AS window_start, " + _window_sql(HOUR) + \
+    """ + INTERVAL 1 HOUR AS window_end, post_id,
+       coalesce(list(payload) FILTER (WHERE side = 'p'), []) AS posts,
+       coalesce(list(payload) FILTER (WHERE side = 'v'), []) AS votes
+FROM sides GROUP BY ALL
+"""
+
+_TIMED_SIDES_SQL = (
+    "WITH users_t AS (SELECT * FROM " + _topic_subquery(_USERS_CTE) + " AS u), "
+    "posts_t AS (SELECT * FROM " + _topic_subquery(_POSTS_CTE) + " AS p), "
+    "sides AS ("
+    f"SELECT {_ATTRIBUTE_TIME_SQL} AS event_time, creation_date, payload, 'u' AS side "
+    "FROM users_t WHERE error IS NULL AND has_creation_date "
+    "UNION ALL "
+    f"SELECT {_ATTRIBUTE_TIME_SQL}, creation_date, payload, 'p' "
+    "FROM posts_t WHERE error IS NULL AND has_creation_date), "
+    "timed AS (SELECT * FROM sides WHERE event_time IS NOT NULL)")
+
+USER_POST_KEY_MATCHES_SQL = _TIMED_SIDES_SQL + """
+SELECT """ + _window_sql(HOUR, "event_time") + " AS window_start, " + \
+    _window_sql(HOUR, "event_time") + """ + INTERVAL 1 HOUR AS window_end, creation_date,
+       count(*) FILTER (WHERE side = 'u') AS users, count(*) FILTER (WHERE side = 'p') AS posts
+FROM timed WHERE creation_date IS NOT NULL GROUP BY ALL
+HAVING count(*) FILTER (WHERE side = 'u') > 0 AND count(*) FILTER (WHERE side = 'p') > 0
+"""
