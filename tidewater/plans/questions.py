@@ -262,8 +262,13 @@ TAG_CSV_SCHEMA = "tags STRING"
 
 
 def export_tags_csv(questions: DataFrame, path: str) -> None:
-    """Write one CSV record per question (header ``tags``); null as an empty field."""
-    (questions.select("tags").write.mode("overwrite")
+    """Write one CSV record per question (header ``tags``); null as an empty field.
+
+    Null and empty texts are written as a quoted empty field (``""``): with
+    a single column an unquoted empty field would be a blank line, which
+    CSV readers skip, and the question's record would be lost.
+    """
+    (questions.select(F.coalesce(F.col("tags"), F.lit("")).alias("tags")).write.mode("overwrite")
      .options(header=True, escape='"', emptyValue='""', nullValue="",
               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
      .csv(path))
