@@ -36,8 +36,8 @@ def test_classification_and_fields(spark):
     assert got[1]["id"] == "76000123"
     assert got[2]["id"] == "76000124"          # a JSON number keeps its literal
     assert got[2]["creation_date"] is None      # JSON null
-    assert "creation_date" in got[2]["json_keys"]
-    assert "creation_date" not in got[8]["json_keys"]
+    assert "creation_date" in got[2]["fields"]
+    assert "creation_date" not in got[8]["fields"]
     assert got[8]["id"] == " 76000125"          # untrimmed
     assert got[9]["title"] == "zero​width \U0001F600"
     assert got[7]["payload"] is None and got[7]["id"] is None

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.schemas import text_struct
 
 REASON_UTF8 = "utf8"
 REASON_JSON = "json"
@@ -41,43 +40,46 @@ def decode_utf8(value="value") -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def json_keys(text) -> Column:
-    """Top-level keys of a JSON object text; null for anything else."""
-    return F.json_object_keys(_col(text))
+def payload_fields(text) -> Column:
+    """A JSON object text as a map of field texts; null for anything but one object.
+
+    One parse gives validity (a non-null map), key presence (an absent key is
+    not in the map, a JSON null is a key with a null value) and every field's
+    text: a JSON string's characters or a number's literal; nested values
+    come back as JSON text.
+    """
+    return F.from_json(_col(text), "map<string,string>")
 
 
-def rejection_reason(text, keys) -> Column:
+def rejection_reason(text, fields) -> Column:
     """Why a decoded payload is not one JSON object (null when it is)."""
-    text, keys = _col(text), _col(keys)
+    text, fields = _col(text), _col(fields)
     return (F.when(text.isNull(), F.lit(REASON_UTF8))
-             .when(keys.isNull(),
+             .when(fields.isNull(),
                    F.when(F.try_parse_json(text).isNull(), F.lit(REASON_JSON))
                     .otherwise(F.lit(REASON_NOT_OBJECT))))
 
 
 def parse_messages(df: DataFrame, fields: list[str], value: str = "value",
                    strict: bool = False) -> DataFrame:
-    """Add ``payload``, ``json_keys``, ``error`` and one text column per field.
+    """Add ``payload``, ``fields`` (map), ``error`` and one text column per field.
 
     Field columns hold the JSON string's characters or a JSON number's
     literal, untrimmed; they are null when the key is absent, holds JSON
-    null, or the message is invalid.  ``json_keys`` tells an absent key from
-    a JSON null.  With ``strict=True`` the first invalid message fails the job.
+    null, or the message is invalid.  ``has_key`` tells an absent key from a
+    JSON null.  With ``strict=True`` the first invalid message fails the job.
     """
-    payload = decode_utf8(value)
-    staged = df.withColumn("payload", payload).withColumn("json_keys", json_keys("payload"))
-    staged = staged.withColumn("error", rejection_reason("payload", "json_keys"))
+    staged = df.withColumn("payload", decode_utf8(value))
+    staged = staged.withColumn("fields", payload_fields("payload"))
+    staged = staged.withColumn("error", rejection_reason("payload", "fields"))
     if strict:
         staged = staged.withColumn(
             "error",
             F.when(F.col("error").isNotNull(),
                    F.raise_error(F.concat(F.lit("invalid message: "), F.col("error"))))
              .otherwise(F.col("error")))
-    record = F.from_json(F.col("payload"), text_struct(fields))
-    staged = staged.withColumn(
-        "_record", F.when(F.col("error").isNull(), record))
-    others = [c for c in staged.columns if c != "_record" and c not in fields]
-    return staged.select(*others, *[F.col("_record")[f].alias(f) for f in fields])
+    others = [c for c in staged.columns if c not in fields]
+    return staged.select(*others, *[F.col("fields")[f].alias(f) for f in fields])
 
 
 def valid_messages(parsed: DataFrame) -> DataFrame:
@@ -85,9 +87,9 @@ def valid_messages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNull())
 
 
-def has_key(name: str, keys: str = "json_keys") -> Column:
+def has_key(name: str, fields: str = "fields") -> Column:
     """True when the payload object has the key, even if its value is null."""
-    return F.array_contains(F.col(keys), name)
+    return F.map_contains_key(F.col(fields), F.lit(name))
 
 
 def strict_timestamp(text) -> Column:

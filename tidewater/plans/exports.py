@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.messages import json_keys
+from tidewater.functions.messages import has_key, payload_fields
 from tidewater.operators.windows import windowed_count
 from tidewater.plans.common import load
-from tidewater.schemas import text_struct
 from tidewater.session import new_work_dir
 
 EXPORT_FIELDS = ["id", "creation_date"]
@@ -24,17 +23,14 @@ EXPORT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``valid``, ``json_keys`` and the export fields as text to text lines.
+    """Add ``valid``, ``fields`` (map) and the export fields as text to text lines.
 
     A line is valid when it is one JSON object, surrounding white space
     (a trailing CR included) allowed; ``\\u`` escapes decode to characters.
     """
-    keys = json_keys(line)
-    staged = lines.withColumn("json_keys", keys).withColumn("valid", keys.isNotNull())
-    record = F.when(F.col("valid"), F.from_json(F.col(line), text_struct(EXPORT_FIELDS)))
-    staged = staged.withColumn("_record", record)
-    return staged.select(*[c for c in staged.columns if c != "_record"],
-                         *[F.col("_record")[f].alias(f) for f in EXPORT_FIELDS])
+    staged = lines.withColumn("fields", payload_fields(line))
+    staged = staged.withColumn("valid", F.col("fields").isNotNull())
+    return staged.select(*staged.columns, *[F.col("fields")[f].alias(f) for f in EXPORT_FIELDS])
 
 
 def _parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +62,7 @@ SELECT file_name, line_no, id, creation_date, coalesce(valid, false) AS valid FR
 def creation_date_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted lines per raw creation_date text; bad lines go to a quarantine table."""
     parsed = _parsed_exports(spark, data_dir)
-    counted = F.col("valid") & F.array_contains("json_keys", "creation_date")
+    counted = F.col("valid") & has_key("creation_date")
     bad = parsed.where(~counted).select(
         "file_name", "line_no",
         F.when(~F.col("valid"), F.lit("malformed")).otherwise(F.lit("missing_creation_date"))

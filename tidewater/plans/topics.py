@@ -31,7 +31,7 @@ MINUTE = 60
 
 
 def parsed_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """A topic with ``payload``, ``json_keys``, ``error`` and its fields as text."""
+    """A topic with ``payload``, ``fields`` (map), ``error`` and its fields as text."""
     return parse_messages(load_topic(spark, data_dir, TOPIC_TABLES[topic]), TOPIC_FIELDS[topic])
 
 
