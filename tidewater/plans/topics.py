@@ -570,3 +570,54 @@ SELECT """ + _window_sql(HOUR, "event_time") + " AS window_start, " + \
 FROM timed WHERE creation_date IS NOT NULL GROUP BY ALL
 HAVING count(*) FILTER (WHERE side = 'u') > 0 AND count(*) FILTER (WHERE side = 'p') > 0
 """
+
+
+# ------------------------------------------------------ scores and edits
+
+UP_VOTE, DOWN_VOTE = "2", "3"
+
+
+def net_votes_per_post_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour window and post id: up votes, down votes and their difference.
+
+    Up votes are vote type 2 and down votes type 3; other types do not
+    score.  Redelivered votes count again, as in every vote count here.
+    """
+    votes = _keyed_votes(spark, data_dir).where(F.col("vote_type_id").isin(UP_VOTE, DOWN_VOTE))
+    grouped = votes.groupBy(tumbling_window("publish_time", HOUR).alias("window"), "post_id")
+    counts = window_bounds(grouped.agg(
+        F.count_if(F.col("vote_type_id") == UP_VOTE).alias("up_votes"),
+        F.count_if(F.col("vote_type_id") == DOWN_VOTE).alias("down_votes")))
+    return counts.withColumn("net_votes", F.col("up_votes") - F.col("down_votes"))
+
+
+NET_VOTES_PER_POST_HOUR_SQL = _VOTES_CTE + f"""
+SELECT {_window_sql(HOUR)} AS window_start, {_window_sql(HOUR)} + INTERVAL 1 HOUR AS window_end,
+       post_id, count(*) FILTER (WHERE vote_type_id = '2') AS up_votes,
+       count(*) FILTER (WHERE vote_type_id = '3') AS down_votes,
+       count(*) FILTER (WHERE vote_type_id = '2') - count(*) FILTER (WHERE vote_type_id = '3')
+         AS net_votes
+FROM parsed WHERE error IS NULL AND has_post_id AND vote_type_id IN ('2', '3') GROUP BY ALL
+"""
+
+
+def post_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post id: distinct publications and distinct creation_date texts.
+
+    A post is re-published on every edit; a redelivered message repeats its
+    message id, so publications count distinct message ids.  Counting per
+    (post, message) and (post, date) first keeps a busy post's work
+    map-side.
+    """
+    posts = _keyed_posts(spark, data_dir).select(F.col("id").alias("post_id"), "message_id",
+                                                 "creation_date")
+    return posts.groupBy("post_id").agg(
+        F.count_distinct("message_id").alias("publications"),
+        F.count_distinct("creation_date").alias("creation_dates"))
+
+
+POST_EDIT_COUNTS_SQL = _POSTS_CTE + """
+SELECT id AS post_id, count(DISTINCT message_id) AS publications,
+       count(DISTINCT creation_date) AS creation_dates
+FROM parsed WHERE error IS NULL AND has_id GROUP BY id
+"""
