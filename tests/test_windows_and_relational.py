@@ -44,7 +44,8 @@ def test_range_filters_reach_the_scan(spark, data_root):
     import os
     path = os.path.join(data_root, "sf0.01", "questions.parquet")
     df = filter_year_range(spark.read.parquet(path), "creation_date", 2008, 2009).select("id")
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = df._jdf.queryExecution().explainString(mode)
     assert "PushedFilters" in plan and "GreaterThanOrEqual(creation_date" in plan
     assert "ReadSchema: struct<id:bigint,creation_date:timestamp>" in plan
 

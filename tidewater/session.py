@@ -19,13 +19,34 @@ RUNTIME_CONF = {
 }
 
 
+# Settings for a large cluster.  Shuffles start wide and AQE coalesces them
+# to ~256 MB partitions at run time; scans split files at 256 MB; stream state
+# lives in RocksDB (off-heap, incremental checkpoints).  A stream's state
+# partition count is fixed by spark.sql.shuffle.partitions at its first start.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tidewater",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured for the jobs in this package."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session configured for the jobs in this package.
+
+    ``cluster=True`` adds ``CLUSTER_CONF`` for large inputs.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RUNTIME_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
