@@ -122,13 +122,14 @@ def _combine_stream(df: DataFrame, fn: CombineFn, keys: list[str], out_schema: s
 def windowed_combine(df: DataFrame, time_col: str, duration: int | str, fn: CombineFn,
                      output_schema: str, lateness: int | str | None = None) -> DataFrame:
     """``combine_rows`` per tumbling window of ``time_col``, batch or stream."""
-    if df.isStreaming and lateness is not None:
+    streaming = df.isStreaming
+    if streaming and lateness is not None:
         df = df.withWatermark(time_col, seconds(lateness))
     win = F.window(time_col, seconds(duration))
     others = [c for c in df.columns if c != time_col]
-    staged = df.select(win.start.alias("window_start"), win.end.alias("window_end"), *others)
-    if df.isStreaming:
-        staged = df.select(time_col, win.start.alias("window_start"),
-                           win.end.alias("window_end"), *others)
+    # A stream keeps its event-time column, which carries the watermark.
+    kept = [time_col] if streaming else []
+    staged = df.select(*kept, win.start.alias("window_start"), win.end.alias("window_end"),
+                       *others)
     return combine_rows(staged, fn, ["window_start", "window_end"], output_schema,
-                        timeout_col="window_end" if df.isStreaming else None)
+                        timeout_col="window_end" if streaming else None)

@@ -34,10 +34,10 @@ def _sql_char_class() -> str:
     return "[" + "".join(parts) + "]"
 
 
-_STRIP_SQL_EXPR = (f"regexp_replace(regexp_replace(text, '^{_sql_char_class()}+', ''), "
+STRIP_SQL_EXPR = (f"regexp_replace(regexp_replace(text, '^{_sql_char_class()}+', ''), "
                    f"'{_sql_char_class()}+$', '')")
 
-STRIP_COMMENT_TEXT_SQL = f"SELECT comment_id, {_STRIP_SQL_EXPR} AS text FROM comments"
+STRIP_COMMENT_TEXT_SQL = f"SELECT comment_id, {STRIP_SQL_EXPR} AS text FROM comments"
 
 
 def scored_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def _word_list(words: list[str]) -> str:
     return ", ".join(f"'{w}'" for w in words)
 
 
-_SCORED_SQL = f"""
+SCORED_COMMENTS_WITH = f"""
 WITH toks AS (
   SELECT comment_id, post_id, creation_date, text,
          list_transform(regexp_extract_all(text, '\\p{{L}}+'), lambda t: lower(t)) AS tokens
@@ -76,7 +76,7 @@ WITH toks AS (
   FROM scored
 )"""
 
-COMMENT_SENTIMENT_POLARITY_SQL = _SCORED_SQL + """
+COMMENT_SENTIMENT_POLARITY_SQL = SCORED_COMMENTS_WITH + """
 SELECT comment_id, positive, negative, polarity FROM labelled
 """
 
@@ -96,8 +96,8 @@ def comment_sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-COMMENT_SENTIMENT_LABELS_SQL = _SCORED_SQL + f"""
-SELECT comment_id, label, {_STRIP_SQL_EXPR} AS text FROM labelled
+COMMENT_SENTIMENT_LABELS_SQL = SCORED_COMMENTS_WITH + f"""
+SELECT comment_id, label, {STRIP_SQL_EXPR} AS text FROM labelled
 """
 
 
@@ -110,7 +110,7 @@ def comment_sentiment_by_question(spark: SparkSession, data_dir: str) -> DataFra
         F.count_if(F.col("label") == "neutral").alias("neutral"))
 
 
-COMMENT_SENTIMENT_BY_QUESTION_SQL = _SCORED_SQL + """
+COMMENT_SENTIMENT_BY_QUESTION_SQL = SCORED_COMMENTS_WITH + """
 SELECT post_id, count(*) FILTER (WHERE label = 'positive') AS positive,
        count(*) FILTER (WHERE label = 'negative') AS negative,
        count(*) FILTER (WHERE label = 'neutral') AS neutral
@@ -125,7 +125,7 @@ def daily_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("comment_count")))
 
 
-DAILY_COMMENT_SENTIMENT_SQL = _SCORED_SQL + """
+DAILY_COMMENT_SENTIMENT_SQL = SCORED_COMMENTS_WITH + """
 SELECT CAST(creation_date AT TIME ZONE 'UTC' AS DATE) AS day, label, count(*) AS comment_count
 FROM labelled GROUP BY ALL
 """

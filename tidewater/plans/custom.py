@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.functions.messages import parse_messages, valid_messages
 from tidewater.operators.udfs import CombineFn, windowed_combine
 from tidewater.plans.common import load_topic
-from tidewater.plans.topics import _POSTS_CTE, _window_sql
+from tidewater.plans.topics import PARSED_POSTS_WITH, window_start_sql
 from tidewater.schemas import POST_FIELDS
 
 TAG_STATS_SCHEMA = ("messages bigint, tagged_messages bigint, tag_pieces bigint, "
@@ -56,8 +56,8 @@ def custom_window_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_stats_per_window(load_topic(spark, data_dir, "post_messages"))
 
 
-CUSTOM_WINDOW_AGGREGATE_SQL = _POSTS_CTE + f"""
-SELECT {_window_sql(3600)} AS window_start, {_window_sql(3600)} + INTERVAL 1 HOUR AS window_end,
+CUSTOM_WINDOW_AGGREGATE_SQL = PARSED_POSTS_WITH + f"""
+SELECT {window_start_sql(3600)} AS window_start, {window_start_sql(3600)} + INTERVAL 1 HOUR AS window_end,
        count(*) AS messages,
        count(*) FILTER (WHERE tags IS NOT NULL AND tags <> '') AS tagged_messages,
        coalesce(sum(CASE WHEN tags IS NOT NULL AND tags <> '' THEN len(string_split(tags, '|')) END), 0)

@@ -43,7 +43,7 @@ def parse_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                                                    "creation_date", "valid")
 
 
-_PARSED_LINES_SQL = """
+PARSED_EXPORT_LINES_WITH = """
 WITH lines AS (
   SELECT file_name, line_no, line, json_valid(line) AND try(json_type(line)) = 'OBJECT' AS valid
   FROM export_lines
@@ -54,7 +54,7 @@ WITH lines AS (
   FROM lines
 )"""
 
-PARSE_EXPORT_LINES_SQL = _PARSED_LINES_SQL + """
+PARSE_EXPORT_LINES_SQL = PARSED_EXPORT_LINES_WITH + """
 SELECT file_name, line_no, id, creation_date, coalesce(valid, false) AS valid FROM parsed
 """
 
@@ -72,7 +72,7 @@ def creation_date_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("record_count")))
 
 
-CREATION_DATE_HISTOGRAM_SQL = _PARSED_LINES_SQL + """
+CREATION_DATE_HISTOGRAM_SQL = PARSED_EXPORT_LINES_WITH + """
 SELECT creation_date, count(*) AS record_count FROM parsed
 WHERE valid AND has_creation_date GROUP BY creation_date
 """
@@ -89,7 +89,7 @@ def export_records_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return windowed_count(timed, "created", HOUR, name="record_count")
 
 
-EXPORT_RECORDS_PER_HOUR_SQL = _PARSED_LINES_SQL + r"""
+EXPORT_RECORDS_PER_HOUR_SQL = PARSED_EXPORT_LINES_WITH + r"""
 , timed AS (
   SELECT timezone('UTC', try_strptime(creation_date, ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']))
            AS created

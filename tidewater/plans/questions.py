@@ -121,7 +121,7 @@ def _question_tags(spark: SparkSession, data_dir: str, keep: list[str],
 
 
 # One row per tag piece of every question (SQL form shared by the tag jobs).
-_TAG_PIECES_SQL = """
+TAG_PIECES_WITH = """
 WITH pieces AS (
   SELECT id, creation_date, unnest(string_split(tags, '|')) AS tag
   FROM questions WHERE tags IS NOT NULL AND tags <> ''
@@ -133,7 +133,7 @@ def distinct_question_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _question_tags(spark, data_dir, keep=[]).distinct()
 
 
-DISTINCT_QUESTION_TAGS_SQL = _TAG_PIECES_SQL + "\nSELECT DISTINCT tag FROM pieces"
+DISTINCT_QUESTION_TAGS_SQL = TAG_PIECES_WITH + "\nSELECT DISTINCT tag FROM pieces"
 
 
 def exact_distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def exact_distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("tag").alias("distinct_tags"))
 
 
-EXACT_DISTINCT_TAGS_SQL = _TAG_PIECES_SQL + "\nSELECT count(DISTINCT tag) AS distinct_tags FROM pieces"
+EXACT_DISTINCT_TAGS_SQL = TAG_PIECES_WITH + "\nSELECT count(DISTINCT tag) AS distinct_tags FROM pieces"
 
 
 def approx_distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def tag_occurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                            F.count(F.lit(1)).alias("questions"))
 
 
-TAG_OCCURRENCE_COUNTS_SQL = _TAG_PIECES_SQL + """
+TAG_OCCURRENCE_COUNTS_SQL = TAG_PIECES_WITH + """
 SELECT tag, count(*) AS occurrences, count(DISTINCT id) AS questions FROM pieces GROUP BY tag
 """
 

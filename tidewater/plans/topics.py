@@ -35,7 +35,7 @@ def parsed_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return parse_messages(load_topic(spark, data_dir, TOPIC_TABLES[topic]), TOPIC_FIELDS[topic])
 
 
-def _parsed_cte(table: str, fields: list[str]) -> str:
+def parsed_topic_sql(table: str, fields: list[str]) -> str:
     """SQL that decodes and classifies a topic and extracts its fields as text."""
     extracts = ",\n    ".join(
         f"CASE WHEN error IS NULL THEN try(json_extract_string(payload, '$.{f}')) END AS {f},\n"
@@ -56,12 +56,12 @@ WITH decoded AS (
 )"""
 
 
-_POSTS_CTE = _parsed_cte("post_messages", POST_FIELDS)
-_VOTES_CTE = _parsed_cte("vote_messages", VOTE_FIELDS)
-_USERS_CTE = _parsed_cte("user_messages", USER_FIELDS)
+PARSED_POSTS_WITH = parsed_topic_sql("post_messages", POST_FIELDS)
+PARSED_VOTES_WITH = parsed_topic_sql("vote_messages", VOTE_FIELDS)
+PARSED_USERS_WITH = parsed_topic_sql("user_messages", USER_FIELDS)
 
 
-def _window_sql(seconds: int, column: str = "publish_time") -> str:
+def window_start_sql(seconds: int, column: str = "publish_time") -> str:
     return (f"to_timestamp(floor(epoch_us({column}) / {seconds * 1000000}) * {seconds})")
 
 
@@ -90,7 +90,7 @@ def parse_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.when(F.col("error").isNotNull(), F.col("value")).alias("raw"))
 
 
-PARSE_POST_MESSAGES_SQL = _POSTS_CTE + """
+PARSE_POST_MESSAGES_SQL = PARSED_POSTS_WITH + """
 SELECT message_id, publish_time, id, creation_date, post_type_id, title, tags, owner_user_id,
        error, CASE WHEN error IS NOT NULL THEN value END AS raw
 FROM parsed
@@ -105,7 +105,7 @@ def parse_vote_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("message_id", "publish_time", *VOTE_FIELDS, error.alias("error"))
 
 
-PARSE_VOTE_MESSAGES_SQL = _VOTES_CTE + """
+PARSE_VOTE_MESSAGES_SQL = PARSED_VOTES_WITH + """
 SELECT message_id, publish_time, id, post_id, vote_type_id, creation_date,
        coalesce(error, CASE WHEN NOT has_post_id THEN 'missing_post_id' END) AS error
 FROM parsed
@@ -130,7 +130,7 @@ def _int_sql(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN try_cast({c} AS BIGINT) END"
 
 
-PARSE_USER_MESSAGES_SQL = _USERS_CTE + f"""
+PARSE_USER_MESSAGES_SQL = PARSED_USERS_WITH + f"""
 SELECT message_id, id, display_name, location,
        {_int_sql('reputation')} AS reputation, {_int_sql('up_votes')} AS up_votes,
        {_int_sql('down_votes')} AS down_votes, creation_date
@@ -146,7 +146,7 @@ def parse_creation_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
                         ts.isNotNull().alias("parsed"))
 
 
-PARSE_CREATION_TIMESTAMPS_SQL = _POSTS_CTE + r"""
+PARSE_CREATION_TIMESTAMPS_SQL = PARSED_POSTS_WITH + r"""
 , stamped AS (
   SELECT message_id, creation_date,
          CASE WHEN regexp_full_match(creation_date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}')
@@ -193,15 +193,15 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _topic_subquery(cte: str) -> str:
+def topic_subquery_sql(cte: str) -> str:
     """A parsed-topic CTE chain wrapped as one subquery."""
     return f"({cte} SELECT * FROM parsed)"
 
 
 QUARANTINE_BAD_MESSAGES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS topic, message_id, publish_time, error AS reason, value "
-    f"FROM {_topic_subquery(cte)} AS {t}_parsed WHERE error IS NOT NULL"
-    for t, cte in (("posts", _POSTS_CTE), ("votes", _VOTES_CTE), ("users", _USERS_CTE)))
+    f"FROM {topic_subquery_sql(cte)} AS {t}_parsed WHERE error IS NOT NULL"
+    for t, cte in (("posts", PARSED_POSTS_WITH), ("votes", PARSED_VOTES_WITH), ("users", PARSED_USERS_WITH)))
 
 
 ALL_FIELDS = union_fields(POST_FIELDS, VOTE_FIELDS, USER_FIELDS)
@@ -249,8 +249,8 @@ MESSAGE_STAGE_METRICS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS topic, count(*) AS messages_read, "
     f"count(*) FILTER (WHERE error IS NULL) AS messages_valid, "
     f"count(*) FILTER (WHERE error IS NOT NULL) AS messages_invalid "
-    f"FROM {_topic_subquery(cte)} AS {t}_parsed"
-    for t, cte in (("posts", _POSTS_CTE), ("votes", _VOTES_CTE), ("users", _USERS_CTE)))
+    f"FROM {topic_subquery_sql(cte)} AS {t}_parsed"
+    for t, cte in (("posts", PARSED_POSTS_WITH), ("votes", PARSED_VOTES_WITH), ("users", PARSED_USERS_WITH)))
 
 
 def message_rate_per_minute_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,8 +269,8 @@ WITH m AS (
   UNION ALL SELECT 'votes', publish_time FROM vote_messages
   UNION ALL SELECT 'users', publish_time FROM user_messages
 )
-SELECT topic, {_window_sql(60)} AS window_start,
-       {_window_sql(60)} + INTERVAL 60 SECOND AS window_end, count(*) AS message_count
+SELECT topic, {window_start_sql(60)} AS window_start,
+       {window_start_sql(60)} + INTERVAL 60 SECOND AS window_end, count(*) AS message_count
 FROM m GROUP BY ALL
 """
 
@@ -289,7 +289,7 @@ def post_counts_per_creation_date(spark: SparkSession, data_dir: str) -> DataFra
             .agg(F.count(F.lit(1)).alias("post_count")))
 
 
-POST_COUNTS_PER_CREATION_DATE_SQL = _POSTS_CTE + """
+POST_COUNTS_PER_CREATION_DATE_SQL = PARSED_POSTS_WITH + """
 SELECT creation_date, count(*) AS post_count FROM parsed
 WHERE error IS NULL AND has_creation_date GROUP BY creation_date
 """
@@ -311,7 +311,7 @@ def posts_per_creation_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return windowed_count(timed, "created", HOUR, name="post_count")
 
 
-POSTS_PER_CREATION_HOUR_SQL = _POSTS_CTE + r"""
+POSTS_PER_CREATION_HOUR_SQL = PARSED_POSTS_WITH + r"""
 , timed AS (
   SELECT timezone('UTC', try_strptime(regexp_replace(creation_date, 'Z$', ''),
                                       ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S'])) AS created
@@ -319,7 +319,7 @@ POSTS_PER_CREATION_HOUR_SQL = _POSTS_CTE + r"""
   WHERE error IS NULL
     AND regexp_full_match(creation_date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
 )
-SELECT """ + _window_sql(HOUR, "created") + " AS window_start, " + _window_sql(HOUR, "created") + \
+SELECT """ + window_start_sql(HOUR, "created") + " AS window_start, " + window_start_sql(HOUR, "created") + \
     """ + INTERVAL 1 HOUR AS window_end, count(*) AS post_count
 FROM timed WHERE created IS NOT NULL GROUP BY ALL
 """
@@ -362,8 +362,8 @@ def hourly_vote_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
                           name="vote_count")
 
 
-HOURLY_VOTE_COUNTS_BY_TYPE_SQL = _VOTES_CTE + f"""
-SELECT {_window_sql(HOUR)} AS window_start, {_window_sql(HOUR)} + INTERVAL 1 HOUR AS window_end,
+HOURLY_VOTE_COUNTS_BY_TYPE_SQL = PARSED_VOTES_WITH + f"""
+SELECT {window_start_sql(HOUR)} AS window_start, {window_start_sql(HOUR)} + INTERVAL 1 HOUR AS window_end,
        vote_type_id, count(*) AS vote_count
 FROM parsed WHERE error IS NULL GROUP BY ALL
 """
@@ -406,27 +406,27 @@ def posts_without_votes(spark: SparkSession, data_dir: str) -> DataFrame:
         "window_start", "window_end", "post_id", "post_messages")
 
 
-_SIDE_COUNTS_SQL = _POSTS_CTE.replace("parsed AS", "posts_parsed AS").replace(
+POST_VOTE_SIDE_COUNTS_WITH = PARSED_POSTS_WITH.replace("parsed AS", "posts_parsed AS").replace(
     "FROM decoded", "FROM decoded_p").replace("decoded AS", "decoded_p AS").replace(
     "classified AS", "classified_p AS").replace("FROM classified", "FROM classified_p") + """
-, votes_src AS (""" + _VOTES_CTE.replace("WITH ", "SELECT * FROM (WITH ", 1) + """ SELECT * FROM parsed))
+, votes_src AS (""" + PARSED_VOTES_WITH.replace("WITH ", "SELECT * FROM (WITH ", 1) + """ SELECT * FROM parsed))
 , sides AS (
   SELECT id AS post_id, publish_time, 1 AS p, 0 AS v FROM posts_parsed WHERE error IS NULL AND has_id
   UNION ALL
   SELECT post_id, publish_time, 0, 1 FROM votes_src WHERE error IS NULL AND has_post_id
 ), counted AS (
-  SELECT """ + _window_sql(HOUR) + " AS window_start, " + _window_sql(HOUR) + \
+  SELECT """ + window_start_sql(HOUR) + " AS window_start, " + window_start_sql(HOUR) + \
     """ + INTERVAL 1 HOUR AS window_end, post_id,
          sum(p) AS post_messages, sum(v) AS vote_count
   FROM sides GROUP BY ALL
 )"""
 
-VOTES_WITHOUT_POSTS_SQL = _SIDE_COUNTS_SQL + """
+VOTES_WITHOUT_POSTS_SQL = POST_VOTE_SIDE_COUNTS_WITH + """
 SELECT window_start, window_end, post_id, vote_count FROM counted
 WHERE post_messages = 0 AND vote_count > 0
 """
 
-POSTS_WITHOUT_VOTES_SQL = _SIDE_COUNTS_SQL + """
+POSTS_WITHOUT_VOTES_SQL = POST_VOTE_SIDE_COUNTS_WITH + """
 SELECT window_start, window_end, post_id, post_messages FROM counted
 WHERE post_messages > 0 AND vote_count = 0
 """
@@ -455,13 +455,13 @@ def distinct_tags_per_window_exact(spark: SparkSession, data_dir: str) -> DataFr
     return window_bounds(grouped.agg(F.count_distinct("tag").alias("distinct_tags")))
 
 
-DISTINCT_TAGS_PER_WINDOW_EXACT_SQL = _POSTS_CTE + """
+DISTINCT_TAGS_PER_WINDOW_EXACT_SQL = PARSED_POSTS_WITH + """
 , pieces AS (
   SELECT publish_time,
          unnest(CASE WHEN tags IS NULL OR tags = '' THEN [NULL] ELSE string_split(tags, '|') END) AS tag
   FROM parsed WHERE error IS NULL
 )
-SELECT """ + _window_sql(FIVE_MINUTES) + " AS window_start, " + _window_sql(FIVE_MINUTES) + \
+SELECT """ + window_start_sql(FIVE_MINUTES) + " AS window_start, " + window_start_sql(FIVE_MINUTES) + \
     """ + INTERVAL 5 MINUTE AS window_end, count(DISTINCT tag) AS distinct_tags
 FROM pieces GROUP BY ALL
 """
@@ -500,7 +500,7 @@ def user_post_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.where((F.col("users") > 0) & (F.col("posts") > 0))
 
 
-_ATTRIBUTE_TIME_SQL = r"""CASE
+ATTRIBUTE_TIME_EXPR = r"""CASE
   WHEN regexp_full_match(attributes['creation_date'], '[0-9]{1,15}')
     THEN make_timestamp(CAST(attributes['creation_date'] AS BIGINT) * 1000)
   WHEN regexp_full_match(attributes['creation_date'],
@@ -510,24 +510,24 @@ _ATTRIBUTE_TIME_SQL = r"""CASE
 END"""
 
 EVENT_TIME_FROM_ATTRIBUTE_SQL = f"""
-SELECT 'posts' AS topic, message_id, publish_time, {_ATTRIBUTE_TIME_SQL} AS event_time FROM post_messages
+SELECT 'posts' AS topic, message_id, publish_time, {ATTRIBUTE_TIME_EXPR} AS event_time FROM post_messages
 UNION ALL
-SELECT 'users', message_id, publish_time, {_ATTRIBUTE_TIME_SQL} FROM user_messages
+SELECT 'users', message_id, publish_time, {ATTRIBUTE_TIME_EXPR} FROM user_messages
 """
 
 UNIFY_MESSAGE_RECORDS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS topic, message_id, "
     + ", ".join((f if f in fields else f"CAST(NULL AS VARCHAR) AS {f}") for f in ALL_FIELDS)
-    + f" FROM {_topic_subquery(cte)} AS {t}_parsed WHERE error IS NULL"
-    for t, cte, fields in (("posts", _POSTS_CTE, POST_FIELDS), ("votes", _VOTES_CTE, VOTE_FIELDS),
-                           ("users", _USERS_CTE, USER_FIELDS)))
+    + f" FROM {topic_subquery_sql(cte)} AS {t}_parsed WHERE error IS NULL"
+    for t, cte, fields in (("posts", PARSED_POSTS_WITH, POST_FIELDS), ("votes", PARSED_VOTES_WITH, VOTE_FIELDS),
+                           ("users", PARSED_USERS_WITH, USER_FIELDS)))
 
-POSTS_GROUPED_BY_CREATION_DATE_SQL = _POSTS_CTE + """
+POSTS_GROUPED_BY_CREATION_DATE_SQL = PARSED_POSTS_WITH + """
 SELECT creation_date, list(id) AS post_ids FROM parsed
 WHERE error IS NULL AND has_creation_date GROUP BY creation_date
 """
 
-VOTE_TYPE_COUNTS_PER_POST_SQL = _VOTES_CTE + """
+VOTE_TYPE_COUNTS_PER_POST_SQL = PARSED_VOTES_WITH + """
 , per_type AS (
   SELECT post_id, vote_type_id, count(*) AS votes FROM parsed
   WHERE error IS NULL AND has_post_id GROUP BY ALL
@@ -539,33 +539,33 @@ SELECT post_id,
 FROM per_type GROUP BY post_id
 """
 
-POST_VOTE_WINDOWED_COGROUP_SQL = _SIDE_COUNTS_SQL.split(", sides AS (")[0] + """
+POST_VOTE_WINDOWED_COGROUP_SQL = POST_VOTE_SIDE_COUNTS_WITH.split(", sides AS (")[0] + """
 , sides AS (
   SELECT id AS post_id, publish_time, payload, 'p' AS side FROM posts_parsed WHERE error IS NULL AND has_id
   UNION ALL
   SELECT post_id, publish_time, payload, 'v' FROM votes_src WHERE error IS NULL AND has_post_id
 )
-SELECT """ + _window_sql(HOUR) + " AS window_start, " + _window_sql(HOUR) + \
+SELECT """ + window_start_sql(HOUR) + " AS window_start, " + window_start_sql(HOUR) + \
     """ + INTERVAL 1 HOUR AS window_end, post_id,
        coalesce(list(payload) FILTER (WHERE side = 'p'), []) AS posts,
        coalesce(list(payload) FILTER (WHERE side = 'v'), []) AS votes
 FROM sides GROUP BY ALL
 """
 
-_TIMED_SIDES_SQL = (
-    "WITH users_t AS (SELECT * FROM " + _topic_subquery(_USERS_CTE) + " AS u), "
-    "posts_t AS (SELECT * FROM " + _topic_subquery(_POSTS_CTE) + " AS p), "
+ATTRIBUTE_TIMED_SIDES_WITH = (
+    "WITH users_t AS (SELECT * FROM " + topic_subquery_sql(PARSED_USERS_WITH) + " AS u), "
+    "posts_t AS (SELECT * FROM " + topic_subquery_sql(PARSED_POSTS_WITH) + " AS p), "
     "sides AS ("
-    f"SELECT {_ATTRIBUTE_TIME_SQL} AS event_time, creation_date, payload, 'u' AS side "
+    f"SELECT {ATTRIBUTE_TIME_EXPR} AS event_time, creation_date, payload, 'u' AS side "
     "FROM users_t WHERE error IS NULL AND has_creation_date "
     "UNION ALL "
-    f"SELECT {_ATTRIBUTE_TIME_SQL}, creation_date, payload, 'p' "
+    f"SELECT {ATTRIBUTE_TIME_EXPR}, creation_date, payload, 'p' "
     "FROM posts_t WHERE error IS NULL AND has_creation_date), "
     "timed AS (SELECT * FROM sides WHERE event_time IS NOT NULL)")
 
-USER_POST_KEY_MATCHES_SQL = _TIMED_SIDES_SQL + """
-SELECT """ + _window_sql(HOUR, "event_time") + " AS window_start, " + \
-    _window_sql(HOUR, "event_time") + """ + INTERVAL 1 HOUR AS window_end, creation_date,
+USER_POST_KEY_MATCHES_SQL = ATTRIBUTE_TIMED_SIDES_WITH + """
+SELECT """ + window_start_sql(HOUR, "event_time") + " AS window_start, " + \
+    window_start_sql(HOUR, "event_time") + """ + INTERVAL 1 HOUR AS window_end, creation_date,
        count(*) FILTER (WHERE side = 'u') AS users, count(*) FILTER (WHERE side = 'p') AS posts
 FROM timed WHERE creation_date IS NOT NULL GROUP BY ALL
 HAVING count(*) FILTER (WHERE side = 'u') > 0 AND count(*) FILTER (WHERE side = 'p') > 0
@@ -591,8 +591,8 @@ def net_votes_per_post_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("net_votes", F.col("up_votes") - F.col("down_votes"))
 
 
-NET_VOTES_PER_POST_HOUR_SQL = _VOTES_CTE + f"""
-SELECT {_window_sql(HOUR)} AS window_start, {_window_sql(HOUR)} + INTERVAL 1 HOUR AS window_end,
+NET_VOTES_PER_POST_HOUR_SQL = PARSED_VOTES_WITH + f"""
+SELECT {window_start_sql(HOUR)} AS window_start, {window_start_sql(HOUR)} + INTERVAL 1 HOUR AS window_end,
        post_id, count(*) FILTER (WHERE vote_type_id = '2') AS up_votes,
        count(*) FILTER (WHERE vote_type_id = '3') AS down_votes,
        count(*) FILTER (WHERE vote_type_id = '2') - count(*) FILTER (WHERE vote_type_id = '3')
@@ -616,7 +616,7 @@ def post_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("creation_date").alias("creation_dates"))
 
 
-POST_EDIT_COUNTS_SQL = _POSTS_CTE + """
+POST_EDIT_COUNTS_SQL = PARSED_POSTS_WITH + """
 SELECT id AS post_id, count(DISTINCT message_id) AS publications,
        count(DISTINCT creation_date) AS creation_dates
 FROM parsed WHERE error IS NULL AND has_id GROUP BY id
