@@ -76,3 +76,49 @@ def test_text_sink_writes_lines(spark, scratch):
     df = spark.createDataFrame([("one",), ("two",)], "line string")
     write_text(df, scratch)
     assert sorted(r["value"] for r in spark.read.text(scratch).collect()) == ["one", "two"]
+
+
+def test_numbered_lines_round_trip(spark, scratch):
+    import os
+    from tidewater.plans.exports import parse_lines
+    from tidewater.sources.tables import read_numbered_lines
+    local = scratch.replace("file:", "")
+    os.makedirs(local, exist_ok=True)
+    # Made-up export lines: blank, cut-off, CR-terminated, escaped and repeated.
+    files = {"posts-00000-000.jsonl": ['{"id": "1", "creation_date": "2023-07-03T00:00:00"}', "",
+                                       '{"id": "2", "creation_dat', '  {"id": "3"}\r',
+                                       '{"creation_date": "\\u0032023"}'],
+             "posts-00000-001.jsonl": ['{"id": "4", "creation_date": null}'] * 2}
+    for name, lines in files.items():
+        with open(os.path.join(local, name), "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    got = {(r["file_name"], r["line_no"]): r["line"] for r in read_numbered_lines(spark, scratch).collect()}
+    want = {(n, i + 1): line for n, lines in files.items() for i, line in enumerate(lines)}
+    assert got == want
+    parsed = {(r["file_name"], r["line_no"]): r for r in
+              parse_lines(read_numbered_lines(spark, scratch)).collect()}
+    assert [parsed[("posts-00000-000.jsonl", i)]["valid"] for i in range(1, 6)] == \
+        [True, False, False, True, True]
+    assert parsed[("posts-00000-000.jsonl", 5)]["creation_date"] == "2023"
+
+
+def test_histogram_of_files_equals_histogram_of_table(spark, data_root, scratch):
+    import os
+    from tidewater.plans.exports import creation_date_histogram, creation_date_histogram_of_files
+    data_dir = os.path.join(data_root, "sf0.001")
+    lines = spark.read.parquet(os.path.join(data_dir, "export_lines.parquet"))
+    local = scratch.replace("file:", "")
+    os.makedirs(local, exist_ok=True)
+    for name, rows in _group_lines(lines.collect()).items():
+        with open(os.path.join(local, name), "w", newline="") as f:
+            f.write("\n".join(rows) + "\n")
+    a = {tuple(r) for r in creation_date_histogram(spark, data_dir).collect()}
+    b = {tuple(r) for r in creation_date_histogram_of_files(spark, scratch).collect()}
+    assert a == b
+
+
+def _group_lines(rows):
+    files = {}
+    for r in sorted(rows, key=lambda r: (r["file_name"], r["line_no"])):
+        files.setdefault(r["file_name"], []).append(r["line"])
+    return files

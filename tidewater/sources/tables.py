@@ -62,3 +62,40 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str,
 def from_records(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:
     """A small table from literal rows."""
     return spark.createDataFrame(rows, schema)
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``file_name, line_no, line`` with exact 1-based line numbers.
+
+    Each file is read whole (one task per file) and split on ``\\n``; a CR
+    before the newline stays part of its line, and a final newline does not
+    make an extra empty line.  Meant for export files of bounded size;
+    line numbers cannot be recovered exactly from split-based reads.
+    """
+    from pyspark.sql import functions as F
+    files = (spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+             .select(F.col("_metadata.file_name").alias("file_name"), F.col("value")))
+    body = F.when(F.col("value").endswith("\n"),
+                  F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
+    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None = None,
+              partition_column: str | None = None, lower: int | None = None,
+              upper: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Rows of a query run by an external database over JDBC.
+
+    With a numeric ``partition_column`` and bounds the read is split into
+    ``partitions`` parallel range queries instead of one connection.
+    """
+    reader = spark.read.format("jdbc").option("url", url)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (reader.option("dbtable", f"({query}) AS q")
+                  .option("partitionColumn", partition_column).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions))
+    else:
+        reader = reader.option("query", query)
+    return reader.load()
