@@ -1,4 +1,4 @@
-"""Each job that carries reference SQL returns exactly the SQL's rows.
+"""Each job that states its result as SQL returns exactly the rows of that SQL.
 
 Checked on sf0.01 and on the small copy with nulls, repeated rows and
 repeated keys.

@@ -19,7 +19,7 @@ def strip_comment_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sql_char_class() -> str:
-    """The strip set as a regular-expression class for the reference SQL."""
+    """The strip set as a regular-expression class for the SQL statement of the result."""
     runs, start, prev = [], None, None
     for c in STRIP_CODE_POINTS:
         if start is None:
