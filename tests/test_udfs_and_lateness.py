@@ -52,6 +52,7 @@ def test_map_and_flat_map(spark):
 
 
 def _posts(spark, folder):
+    """Write made-up post messages for the test into a topic folder."""
     t0 = dt.datetime(2023, 7, 3, 10)
     rows = []
     for i in range(60):
