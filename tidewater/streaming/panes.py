@@ -58,3 +58,12 @@ def post_count_panes(posts: DataFrame, lateness: int = 10) -> DataFrame:
     parsed = valid_messages(parse_messages(posts, POST_FIELDS)).where(has_key("creation_date"))
     return pane_counts(parsed.withColumn("event_time", F.col("publish_time")), "creation_date",
                        3600, lateness)
+
+
+def start_post_count_panes(posts: DataFrame, path: str, checkpoint: str,
+                           trigger: dict | None = None, lateness: int = 10,
+                           state_partitions: int | None = None):
+    """Append numbered panes to ``path`` (file sink, exactly once); early every 15 s."""
+    from tidewater.streaming.jobs import every, start_query
+    return start_query(post_count_panes(posts, lateness), checkpoint, trigger or every(15),
+                       "append", path=path, state_partitions=state_partitions)
