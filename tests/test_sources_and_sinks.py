@@ -122,3 +122,19 @@ def _group_lines(rows):
     for r in sorted(rows, key=lambda r: (r["file_name"], r["line_no"])):
         files.setdefault(r["file_name"], []).append(r["line"])
     return files
+
+
+def test_kafka_records_become_envelopes(spark):
+    import datetime as dt
+    from tidewater.sources.topics import from_kafka_records
+    # Made-up Kafka-shaped records for the test.
+    schema = ("key binary, value binary, topic string, partition int, offset long, "
+              "timestamp timestamp, timestampType int, "
+              "headers array<struct<key:string,value:binary>>")
+    t = dt.datetime(2023, 7, 3, 12)
+    rows = [(None, b'{"id": "1"}', "posts", 0, 5, t, 0, [("creation_date", b"1688344161000")]),
+            (None, b"", "posts", 3, 7, t, 0, None)]
+    out = from_kafka_records(spark.createDataFrame(rows, schema)).collect()
+    assert out[0]["message_id"] == 5 and out[0]["attributes"] == {"creation_date": "1688344161000"}
+    assert out[1]["message_id"] == (3 << 43) + 7 and out[1]["attributes"] is None
+    assert bytes(out[1]["value"]) == b"" and out[0]["publish_time"] == t

@@ -49,3 +49,33 @@ def with_topic(df: DataFrame, topic: str) -> DataFrame:
 def event_time_from_publish(df: DataFrame, name: str = "event_time") -> DataFrame:
     """Use the broker's publish time as event time."""
     return df.withColumn(name, F.col("publish_time"))
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Project Kafka source rows onto the message envelope.
+
+    ``message_id`` packs partition and offset (partition in the high 20
+    bits), ``publish_time`` is the record timestamp, ``attributes`` are the
+    headers decoded as UTF-8 (a repeated header keeps its last value), and
+    ``value`` is unchanged.  Works on batch and streaming reads alike.
+    """
+    headers = F.coalesce(F.col("headers"),
+                         F.array().cast("array<struct<key:string,value:binary>>"))
+    attributes = F.map_from_entries(F.transform(
+        headers, lambda h: F.struct(h["key"].alias("key"),
+                                    F.decode(h["value"], "UTF-8").alias("value"))))
+    return records.select(
+        (F.shiftleft(F.col("partition").cast("bigint"), 43) + F.col("offset")).alias("message_id"),
+        F.col("timestamp").alias("publish_time"),
+        F.when(F.size(headers) > 0, attributes).alias("attributes"),
+        F.col("value"))
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
+                      options: dict | None = None) -> DataFrame:
+    """A Kafka topic as a stream of envelope rows (needs the Kafka connector on the classpath)."""
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("includeHeaders", "true"))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return from_kafka_records(reader.load())
