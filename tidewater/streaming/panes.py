@@ -30,24 +30,27 @@ def pane_counts(keyed: DataFrame, key: str, duration: int, lateness: int) -> Dat
         "event_time", win.start.alias("window_start"), win.end.alias("window_end"),
         F.col(key).alias("creation_date"))
 
+    def pane(window_start, window_end, creation_date, index, timing, final, count):
+        return pd.DataFrame({"window_start": [window_start], "window_end": [window_end],
+                             "creation_date": [creation_date], "pane_index": [index],
+                             "timing": [timing], "is_final": [final], "post_count": [count]})
+
     def emit(group_key, batches, state):
         window_start, window_end, creation_date = group_key
         if state.hasTimedOut:
-            count, pane = state.get
+            count, index = state.get
             state.remove()
-            yield pd.DataFrame([{"window_start": window_start, "window_end": window_end,
-                                 "creation_date": creation_date, "pane_index": pane,
-                                 "timing": "ON_TIME", "is_final": True, "post_count": count}])
+            yield pane(window_start, window_end, creation_date, index, "ON_TIME", True, count)
             return
-        added = sum(len(b) for b in batches)
-        count, pane = state.get if state.exists else (0, 0)
+        added = 0
+        for batch in batches:
+            added += len(batch)
+        count, index = state.get if state.exists else (0, 0)
         count += added
-        state.update((count, pane + 1))
+        state.update((count, index + 1))
         close_ms = int(pd.Timestamp(window_end).value // 1_000_000) + lateness_ms
         state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame([{"window_start": window_start, "window_end": window_end,
-                             "creation_date": creation_date, "pane_index": pane,
-                             "timing": "EARLY", "is_final": False, "post_count": count}])
+        yield pane(window_start, window_end, creation_date, index, "EARLY", False, count)
 
     return staged.groupBy("window_start", "window_end", "creation_date").applyInPandasWithState(
         emit, PANE_SCHEMA, "count long, pane int", "append", GroupStateTimeout.EventTimeTimeout)
