@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tidewater.functions.messages import has_key, parse_messages, valid_messages
 from tidewater.operators.windows import seconds
 from tidewater.schemas import POST_FIELDS
+from tidewater.streaming.sinks import cluster_by_partition, table_exists
 
 PANE_SCHEMA = ("window_start timestamp, window_end timestamp, creation_date string, "
                "pane_index int, timing string, is_final boolean, post_count bigint")
@@ -101,7 +102,6 @@ def counts_with_last_seen(posts: DataFrame, lateness: int = 10) -> DataFrame:
 
 
 def _read_or_none(spark, path):
-    from tidewater.streaming.sinks import table_exists
     return spark.read.parquet(path) if table_exists(spark, path) else None
 
 
@@ -167,9 +167,9 @@ def pane_numbering_writer(path: str, lateness: int, window_seconds: int = 3600):
                     (F.col("pane_index") + 1).cast("int").alias("pane_index"),
                     F.lit("ON_TIME").alias("timing"), F.lit(True).alias("is_final"), "post_count")
                 panes = early.unionByName(closing)
-            # One file per touched window rather than one per task and window.
-            (panes.withColumn("window_id", F.unix_seconds("window_start"))
-             .repartition("window_id")
+            # Few files per touched window, more for a busy one.
+            with_id = panes.withColumn("window_id", F.unix_seconds("window_start"))
+            (cluster_by_partition(with_id, "window_id", ["creation_date", "pane_index"])
              .write.mode("overwrite").partitionBy("window_id")
              .parquet(f"{path}/panes/batch_id={batch_id}"))
         finally:
