@@ -336,3 +336,29 @@ WHERE creation_date >= TIMESTAMPTZ '2008-11-25 00:00:00+00'
   AND creation_date <= TIMESTAMPTZ '2008-11-27 00:00:00+00'
 ORDER BY id LIMIT 1000
 """
+
+
+# Exact distinct-tag counts that the estimates above are checked against.
+DISTINCT_TAGS_2008_2009_SQL = TAG_PIECES_WITH + """
+SELECT count(DISTINCT tag) AS exact_distinct FROM pieces
+WHERE creation_date >= TIMESTAMPTZ '2008-01-01 00:00:00+00'
+  AND creation_date < TIMESTAMPTZ '2010-01-01 00:00:00+00'
+"""
+
+DISTINCT_TAGS_PER_YEAR_SQL = """
+SELECT CAST(year(creation_date AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       count(DISTINCT tag) AS exact
+FROM (SELECT creation_date,
+             unnest(CASE WHEN tags IS NULL OR tags = '' THEN [NULL]
+                         ELSE string_split(tags, '|') END) AS tag FROM questions)
+GROUP BY 1
+"""
+
+DISTINCT_TAGS_PER_MONTH_SQL = """
+SELECT CAST(date_trunc('month', creation_date AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(DISTINCT tag) AS exact
+FROM (SELECT creation_date,
+             unnest(CASE WHEN tags IS NULL OR tags = '' THEN [NULL]
+                         ELSE string_split(tags, '|') END) AS tag FROM questions)
+GROUP BY 1
+"""

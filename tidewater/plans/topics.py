@@ -621,3 +621,10 @@ SELECT id AS post_id, count(DISTINCT message_id) AS publications,
        count(DISTINCT creation_date) AS creation_dates
 FROM parsed WHERE error IS NULL AND has_id GROUP BY id
 """
+
+
+# Exact distinct voted posts per hour, which the estimate is checked against.
+DISTINCT_VOTED_POSTS_PER_HOUR_EXACT_SQL = PARSED_VOTES_WITH + f"""
+SELECT {window_start_sql(HOUR)} AS window_start, count(DISTINCT post_id) AS exact
+FROM parsed WHERE error IS NULL AND post_id IS NOT NULL GROUP BY ALL
+"""
