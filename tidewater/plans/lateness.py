@@ -51,9 +51,13 @@ def arrival_watermarks(messages: DataFrame, time_col: str = "publish_time") -> D
 
 
 def late_messages(messages: DataFrame, window_seconds: int, lateness_seconds: int,
-                  time_col: str = "publish_time") -> DataFrame:
-    """Messages arriving after their window's end plus the allowed lateness."""
-    marked = arrival_watermarks(messages, time_col)
+                  time_col: str = "publish_time", marked: DataFrame | None = None) -> DataFrame:
+    """Messages arriving after their window's end plus the allowed lateness.
+
+    ``marked`` may pass the output of ``arrival_watermarks`` already
+    computed for the same messages, so several jobs share one computation.
+    """
+    marked = marked if marked is not None else arrival_watermarks(messages, time_col)
     win = F.window(time_col, f"{window_seconds} seconds")
     watermark = F.col("max_before") - F.make_dt_interval(secs=F.lit(lateness_seconds))
     return (marked.withColumn("window_start", win.start).withColumn("window_end", win.end)
@@ -65,14 +69,21 @@ def late_messages(messages: DataFrame, window_seconds: int, lateness_seconds: in
 
 
 def late_messages_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every windowed job, the valid messages it drops as arriving too late."""
+    """For every windowed job, the valid messages it drops as arriving too late.
+
+    Each topic is parsed and ordered once; the jobs reading it share that
+    work and differ only in window length and lateness.
+    """
+    marked = {}
+    for topic in {t for _, topics, _, _ in WINDOWED_JOBS for t in topics}:
+        raw = load_topic(spark, data_dir, TOPIC_TABLES[topic])
+        valid = valid_messages(parse_messages(raw, TOPIC_FIELDS[topic])).select(
+            "message_id", "publish_time")
+        marked[topic] = arrival_watermarks(valid)
     parts = []
     for job, topics, window_seconds, lateness in WINDOWED_JOBS:
         for topic in topics:
-            raw = load_topic(spark, data_dir, TOPIC_TABLES[topic])
-            valid = valid_messages(parse_messages(raw, TOPIC_FIELDS[topic])).select(
-                "message_id", "publish_time")
-            late = late_messages(valid, window_seconds, lateness)
+            late = late_messages(None, window_seconds, lateness, marked=marked[topic])
             parts.append(late.select(
                 F.lit(job).alias("job"), F.lit(topic).alias("topic"), "message_id",
                 "publish_time", "window_start", "window_end", "watermark", "behind_seconds"))
