@@ -3,8 +3,9 @@
 Update mode emits a changed count but nothing when a window closes.  This
 job keeps each (window, key)'s count as state and emits a numbered pane on
 every micro-batch that changes it (``EARLY``), plus one closing pane
-(``ON_TIME``, ``is_final``) when the watermark passes the window's end plus
-the allowed lateness.  Every pane carries the whole count so far.
+(``ON_TIME``, ``is_final``) when the watermark -- which already trails the
+latest event time by the allowed lateness -- reaches the window's end.
+Every pane carries the whole count so far.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ PANE_SCHEMA = ("window_start timestamp, window_end timestamp, creation_date stri
 
 def pane_counts(keyed: DataFrame, key: str, duration: int, lateness: int) -> DataFrame:
     """Numbered panes of the row count per tumbling window of ``event_time`` and ``key``."""
-    lateness_ms = lateness * 1000
     win = F.window("event_time", seconds(duration))
     staged = keyed.withWatermark("event_time", seconds(lateness)).select(
         "event_time", win.start.alias("window_start"), win.end.alias("window_end"),
@@ -49,7 +49,7 @@ def pane_counts(keyed: DataFrame, key: str, duration: int, lateness: int) -> Dat
         count, index = state.get if state.exists else (0, 0)
         count += added
         state.update((count, index + 1))
-        close_ms = int(pd.Timestamp(window_end).value // 1_000_000) + lateness_ms
+        close_ms = int(pd.Timestamp(window_end).value // 1_000_000)
         state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
         yield pane(window_start, window_end, creation_date, index, "EARLY", False, count)
 
