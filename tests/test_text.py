@@ -35,7 +35,10 @@ def test_polarity_tokens_and_case(spark):
     assert rows[2]["label"] == "positive" and rows[3]["positive"] == 2
 
 
-def test_tuple_line(spark):
-    df = spark.createDataFrame([("positive", "it's \\ fine")], "label string, text string")
-    line = df.select(tuple_line("label", "text").alias("l")).first()["l"]
-    assert line == repr(("positive", "it's \\ fine")).replace('"', "'").replace("it's", "it\\'s")
+def test_tuple_line_reads_like_python(spark):
+    texts = ["I love Java!", "it's fine", 'say "hi"', "both ' and \"", "back\\slash",
+             "two\nlines\tand tab\r"]
+    df = spark.createDataFrame([("neutral", t) for t in texts], "label string, text string")
+    got = [r["l"] for r in df.select(tuple_line("label", "text").alias("l")).collect()]
+    assert got == [repr(("neutral", t)) for t in texts]
+    assert all("\n" not in line for line in got)
