@@ -105,3 +105,14 @@ def test_sentiment_label_lines_are_written(spark, data):
     path, _ = data
     rows = comments.comment_sentiment_labels(spark, path)
     assert all(r["label"] in ("positive", "negative", "neutral") for r in rows.collect())
+
+
+def test_chunked_cogroup_job_keeps_every_row(spark, data):
+    path, _ = data
+    out = questions.question_comment_cogroup_chunked(spark, path).collect()
+    n_questions = spark.read.parquet(os.path.join(path, "questions.parquet")).count()
+    comment_ids = [r["comment_id"] for r in
+                   spark.read.parquet(os.path.join(path, "comments.parquet")).collect()]
+    assert sum(len(r["questions"]) for r in out) == n_questions
+    assert sorted(c["comment_id"] for r in out for c in r["comments"]) == sorted(comment_ids)
+    assert len({(r["id"], r["chunk"]) for r in out}) == len(out)

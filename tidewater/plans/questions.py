@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.tags import explode_tags, split_tags, split_tags_unguarded
 from tidewater.operators import sketches
-from tidewater.operators.cogroup import cogroup
+from tidewater.operators.cogroup import cogroup, cogroup_chunked
 from tidewater.operators.relational import count_rows, filter_time_range, filter_year_range
 from tidewater.plans.common import load
 from tidewater.session import new_work_dir
@@ -330,6 +330,26 @@ def question_comment_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("id", "questions", "comments")
 
 
+COMMENTS_PER_ROW = 10_000
+
+
+def question_comment_cogroup_chunked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The question/comment co-group with bounded lists: a busy question spans rows.
+
+    Each ``(id, chunk)`` row holds about ``COMMENTS_PER_ROW`` comments at
+    most, so a question holding a large share of all comments never builds
+    one giant row in one task; every row of both tables still appears
+    exactly once.
+    """
+    questions = load(spark, data_dir, "questions")
+    comments = load(spark, data_dir, "comments")
+    q = questions.select(F.col("id").alias("key"), F.struct(*questions.columns).alias("value"))
+    c = comments.select(F.col("post_id").alias("key"), F.struct(*comments.columns).alias("value"))
+    grouped = cogroup_chunked({"questions": q, "comments": c}, key="key", value="value",
+                              max_per_row=COMMENTS_PER_ROW, key_name="id")
+    return grouped.select("id", "chunk", "questions", "comments")
+
+
 QUESTION_EXTRACT_SQL = """
 SELECT id, title, view_count FROM questions
 WHERE creation_date >= TIMESTAMPTZ '2008-11-25 00:00:00+00'
