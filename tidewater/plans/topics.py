@@ -17,7 +17,7 @@ from tidewater.functions.messages import (
     strict_timestamp, valid_messages)
 from tidewater.functions.tags import explode_tags
 from tidewater.operators import sketches
-from tidewater.operators.cogroup import assemble_vote_maps, windowed_cogroup
+from tidewater.operators.cogroup import windowed_cogroup
 from tidewater.operators.windows import tumbling_window, window_bounds, windowed_count
 from tidewater.plans.common import load_topic
 from tidewater.schemas import (POST_FIELDS, TOPIC_FIELDS, TOPIC_TABLES, USER_FIELDS,
