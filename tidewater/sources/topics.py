@@ -33,11 +33,18 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as an unbounded stream of envelope rows."""
+                      max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """The topic as an unbounded stream of envelope rows.
+
+    ``max_files_per_trigger`` / ``max_bytes_per_trigger`` (a byte count) cap
+    a micro-batch, so a large backlog is consumed in bounded steps.
+    """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(_stream_path(path))
 
 
