@@ -61,9 +61,12 @@ def test_json_lines_and_query(spark, scratch):
     spark.createDataFrame([('{"creation_date": "x", "id": "1"}',)], "value string") \
         .write.text(scratch)
     df = read_json_lines(spark, scratch, "creation_date string, id string")
-    out = read_query(spark, "SELECT count(*) AS n FROM lines WHERE creation_date = :d",
+    spark.createDataFrame([(1,)], "n int").createOrReplaceTempView("lines")
+    out = read_query(spark, "SELECT count(*) AS n FROM {lines} WHERE creation_date = :d",
                      {"lines": df}, args={"d": "x"})
     assert out.first()["n"] == 1
+    # The caller's own view of that name is left as it was.
+    assert spark.table("lines").first()["n"] == 1
 
 
 def test_observe_stage_keeps_rows(spark, scratch):

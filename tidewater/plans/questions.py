@@ -26,14 +26,14 @@ FIRST_YEAR, LAST_YEAR = 2008, 2009
 # range is a half-open time range on creation_date.
 YEAR_RANGE_QUERY = """
 SELECT id, creation_date, tags
-FROM questions
+FROM {questions}
 WHERE creation_date >= :lo AND creation_date < :hi
 """
 
 # Questions created in a closed range, at most :n of them.
 EXTRACT_QUERY = """
 SELECT id, title, view_count
-FROM questions
+FROM {questions}
 WHERE creation_date >= :lo AND creation_date <= :hi
 ORDER BY id
 LIMIT :n

@@ -16,14 +16,13 @@ def read_query(spark: SparkSession, query: str, views: dict[str, DataFrame],
                args: dict | None = None) -> DataFrame:
     """Rows of a SQL query over named inputs.
 
-    Each input is registered as a temporary view under its name; ``args``
-    binds named parameters (``:lo``) so values never enter the SQL text.
-    The query goes through the same optimizer as DataFrame code, so its
-    filters, projection and limit reach the scans.
+    The query names each input as ``{name}``; Spark binds the DataFrames
+    under private view names, so no view of the caller's session is
+    replaced.  ``args`` binds named parameters (``:lo``) so values never
+    enter the SQL text.  The query goes through the same optimizer as
+    DataFrame code, so its filters, projection and limit reach the scans.
     """
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query, args=args or None)
+    return spark.sql(query, args=args or None, **views)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
