@@ -1,6 +1,6 @@
 """Each job that states its result as SQL returns exactly the rows of that SQL.
 
-Checked on sf0.01 and on the small copy with nulls, repeated rows and
+Checked on sf0.001, sf0.01 and on the small copy with nulls, repeated rows and
 repeated keys.
 """
 
@@ -33,7 +33,7 @@ def test_every_sql_has_a_job():
     assert len(PAIRS) >= 40
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("module,job,sql", PAIRS)
 def test_job_equals_sql(spark, data_root, folder, module, job, sql):
     data_dir = os.path.join(data_root, folder)
