@@ -101,3 +101,39 @@ def test_reencoding_gives_back_the_bytes(spark):
     for row in parsed.select("value", "payload").collect():
         if row["payload"] is not None:
             assert row["payload"].encode("utf-8") == bytes(row["value"])
+
+
+def _python_time(text, allow_plain, allow_z):
+    import re
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?(Z?)", text)
+    if not m or (m.group(9) and not allow_z) or (not m.group(7) and not allow_plain):
+        return None
+    try:
+        return dt.datetime(*[int(m.group(i)) for i in range(1, 7)],
+                           int((m.group(8) or "0").ljust(6, "0")))
+    except ValueError:
+        return None
+
+
+def test_timestamp_parsers_match_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    texts = st.builds(
+        lambda y, mo, d, h, mi, s, frac, sep, z: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}"
+                                                 f"{('.' + frac) if frac is not None else ''}{z}",
+        st.integers(1999, 2030), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25),
+        st.integers(0, 61), st.integers(0, 61),
+        st.one_of(st.none(), st.text(alphabet="0123456789", min_size=0, max_size=7)),
+        st.sampled_from(["T", "T", " "]), st.sampled_from(["", "", "Z"]))
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(texts, min_size=1, max_size=40))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "s string")
+        rows = df.select("s", strict_timestamp("s").alias("strict"),
+                         iso_timestamp("s").alias("iso")).collect()
+        for r in rows:
+            assert r["strict"] == _python_time(r["s"], allow_plain=False, allow_z=False), r["s"]
+            assert r["iso"] == _python_time(r["s"], allow_plain=True, allow_z=True), r["s"]
+
+    check()
