@@ -137,3 +137,45 @@ def test_timestamp_parsers_match_python(spark):
             assert r["iso"] == _python_time(r["s"], allow_plain=True, allow_z=True), r["s"]
 
     check()
+
+
+def _python_event_time(text):
+    import re
+    if text is None:
+        return None
+    if re.fullmatch(r"[0-9]{1,15}", text):
+        stamp = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(text))
+        return stamp
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})[Tt ](\d{2}:\d{2}:\d{2})(\.\d+)?([Zz]|[+-]\d{2}:\d{2})", text)
+    if not m:
+        return None
+    frac = (m.group(3) or "")[:7]
+    zone = "+00:00" if m.group(4) in ("Z", "z") else m.group(4)
+    try:
+        parsed = dt.datetime.fromisoformat(f"{m.group(1)}T{m.group(2)}{frac}{zone}")
+    except ValueError:
+        return None
+    return parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_attribute_event_time_matches_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    rfc = st.builds(
+        lambda d, h, frac, zone: f"2023-07-{d:02d}T{h:02d}:13:20{frac}{zone}",
+        st.integers(0, 32), st.integers(0, 25),
+        st.sampled_from(["", ".5", ".565", ".123456", ".1234567"]),
+        st.sampled_from(["Z", "z", "+02:00", "-05:30", "", "+0200"]))
+    millis = st.integers(0, 10**15).map(str)
+    other = st.sampled_from(["yesterday", "", "1688344161000.5", "-5"])
+    values = st.lists(st.one_of(rfc, millis, other), min_size=1, max_size=40)
+
+    @settings(max_examples=6, deadline=None)
+    @given(values)
+    def check(texts):
+        df = spark.createDataFrame([({"creation_date": t},) for t in texts],
+                                   "attributes map<string,string>")
+        got = [r["t"] for r in df.select(attribute_event_time("attributes").alias("t")).collect()]
+        assert got == [_python_event_time(t) for t in texts], texts
+
+    check()
