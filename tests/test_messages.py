@@ -166,7 +166,8 @@ def test_attribute_event_time_matches_python(spark):
         st.integers(0, 32), st.integers(0, 25),
         st.sampled_from(["", ".5", ".565", ".123456", ".1234567"]),
         st.sampled_from(["Z", "z", "+02:00", "-05:30", "", "+0200"]))
-    millis = st.integers(0, 10**15).map(str)
+    # Python datetimes end at 9999-12-31, so generated millis stay below year 10000.
+    millis = st.integers(0, 253_402_300_799_999).map(str)
     other = st.sampled_from(["yesterday", "", "1688344161000.5", "-5"])
     values = st.lists(st.one_of(rfc, millis, other), min_size=1, max_size=40)
 
