@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.decontamination import contamination_report
+from tidewater.llm.packing import pack_documents
 from tidewater.llm.shared import table
+from tidewater.llm.token_codes import token_file_index, write_token_file
+from tidewater.llm.tokenizing import tokenizer_file
 from tidewater.llm.url_rules import apply_url_rules
+from tidewater.session import new_work_dir
 
 # (host, path, verdict) of the crawl's address policy.
 URL_RULES = [
@@ -27,3 +31,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address policy's verdict on every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return apply_url_rules(table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def token_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token file and describe each from what the file holds."""
+    path = new_work_dir(spark, "token-file")
+    write_token_file(table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    return token_file_index(spark, path)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
