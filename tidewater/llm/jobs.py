@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.decontamination import contamination_report
+from tidewater.llm.exact_duplicates import copy_groups
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.shared import table
 from tidewater.llm.token_codes import token_file_index, write_token_file
@@ -43,3 +44,8 @@ def token_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are copies of which, after evening out white space."""
+    return copy_groups(table(spark, data_dir, "documents")).drop("row")

@@ -123,11 +123,11 @@ def _pieces(path: str, capacity: int, end_id: int, keep_ids: bool):
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        encode = encoder(path).stream
         for batch in batches:
             rows, kept = [], []
-            for doc, text in zip(*(batch.column(k).to_pylist() for k in (0, 1))):
-                ids = np.append(encode(text), end_id).astype("<u4")
+            for doc, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+                ids = np.append(ids, end_id).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]
                     rows.append((doc, piece, start, len(part), zlib.crc32(part)))
@@ -160,7 +160,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     sizes = staged(salted.groupBy("length", "salt").count(), "piece-lengths")
     counts = {row[0]: row[1] for row in sizes.groupBy("length").agg(F.sum("count")).collect()}
     before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("length", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    offsets = sizes.select("length", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")).hint("merge")
     order = Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "start", "ids_crc32")
     ranked = salted.withColumn("place", F.row_number().over(order) - 1).join(offsets, ["length", "salt"])
     ranked = ranked.withColumn("rank", F.col("place") + F.col("before"))

@@ -84,7 +84,7 @@ def token_at(levels: list[dict[str, bytes]], place: int) -> int:
 
 def _segments(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(path).encode, TaskContext.get().partitionId()
+        encode, part = encoder(path).stream, TaskContext.get().partitionId()
         docs, ends, parts, size, first, number = [], [], [], 0, 0, 0
 
         def segment() -> pa.RecordBatch:
@@ -93,8 +93,8 @@ def _segments(path: str, end_id: int):
             return pa.RecordBatch.from_pylist([row], SEGMENT)
 
         for batch in batches:
-            for doc, text in zip(*(batch.column(k).to_pylist() for k in (0, 1))):
-                parts += [encode(text), np.array([end_id], np.uint32)]
+            for doc, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+                parts += [ids, np.array([end_id], np.uint32)]
                 size += len(parts[-2]) + 1
                 docs.append(doc)
                 ends.append(size)

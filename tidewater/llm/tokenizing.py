@@ -8,8 +8,11 @@ on their neighbours.  Corpora repeat words, so most pieces come from a cache.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
+import struct
+from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,7 +20,7 @@ from tokenizers import Tokenizer
 # White space as tokenizers' patterns see it (the Unicode property).
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECE = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
-CACHED_PIECES = 300_000
+CACHED_PIECES = 1_000_000  # about 200 MB
 
 
 class CachedEncoder:
@@ -30,17 +33,31 @@ class CachedEncoder:
         self.kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Unsigned ids of each text; null gives none."""
+        split = [_PIECE.findall(text or "") for text in texts]
+        new = set().union(*split).difference(self.known)
+        if new and len(self.known) + len(new) > CACHED_PIECES:
+            # What came first is what comes most.
+            self.known = dict(itertools.islice(self.known.items(), CACHED_PIECES // 2))
+            new = set().union(*split).difference(self.known)
+        new = list(new)
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = found.ids
+            self.known[piece] = self.pack(len(ids), *ids)
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.kind) for pieces in split]
+
+    def stream(self, texts: list[str | None], group: int = 256) -> Iterator[np.ndarray]:
+        """Ids of many texts in order, a group of texts at a time."""
+        for start in range(0, len(texts), group):
+            yield from self.encode_all(texts[start:start + group])
+
+    def pack(self, size: int, *ids: int) -> bytes:
+        return struct.pack(f"<{size}{'H' if self.kind.itemsize == 2 else 'I'}", *ids)
+
     def encode(self, text: str | None) -> np.ndarray:
-        """Unsigned ids of one text; null gives none."""
-        pieces = _PIECE.findall(text or "")
-        new = list({piece for piece in pieces if piece not in self.known})
-        if new:
-            if len(self.known) > CACHED_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, self.kind).tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.kind)
+        """Unsigned ids of one text."""
+        return self.encode_all([text])[0]
 
 
 @functools.lru_cache(maxsize=2)
