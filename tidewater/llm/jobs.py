@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.decontamination import contamination_report
 from tidewater.llm.exact_duplicates import copy_groups
+from tidewater.llm.near_duplicates import near_copy_classes
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.shared import table
 from tidewater.llm.token_codes import token_file_index, write_token_file
@@ -49,3 +50,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies of which, after evening out white space."""
     return copy_groups(table(spark, data_dir, "documents")).drop("row")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies each document belongs to, and its number of links."""
+    return near_copy_classes(table(spark, data_dir, "documents")).drop("row")
