@@ -298,7 +298,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         _candidates, "cell bigint, record bigint").distinct(), "cells")
     members = cells.groupBy("record").agg(F.sort_array(F.collect_list("cell")).alias("cells"))
     members = members.join(records.select("record", "copies").hint("merge"), "record")
-    texts = members.join(rows.select(F.col("row").alias("record"), "text"), "record")
+    texts = members.hint("merge").join(rows.select(F.col("row").alias("record"), "text"), "record")
     found = staged(texts.select(F.explode("cells").alias("cell"), "record", "copies", "cells", "text")
                    .repartition("cell").sortWithinPartitions("cell")
                    .mapInArrow(_verified, "record bigint, root bigint, links bigint"), "verified")
