@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm.decontamination import contamination_report
 from tidewater.llm.exact_duplicates import copy_groups
+from tidewater.llm.html_text import extract_text
+from tidewater.llm.language_id import fit_languages, identify_languages
+from tidewater.llm.line_quality import fit_quality, quality
 from tidewater.llm.near_duplicates import near_copy_classes
 from tidewater.llm.packing import pack_documents
-from tidewater.llm.shared import table
+from tidewater.llm.shared import fold, table
 from tidewater.llm.token_codes import token_file_index, write_token_file
 from tidewater.llm.tokenizing import tokenizer_file
+from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 from tidewater.llm.url_rules import apply_url_rules
 from tidewater.session import new_work_dir
 
@@ -55,3 +60,31 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies each document belongs to, and its number of links."""
     return near_copy_classes(table(spark, data_dir, "documents")).drop("row")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of every document."""
+    docs = table(spark, data_dir, "documents")
+    return score_toxicity(docs, fit_toxicity(docs, table(spark, data_dir, "labels")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from labelled documents outside the held-out fold."""
+    docs, held_out = table(spark, data_dir, "documents"), fold(F.col("doc_id")) == 0
+    field = fit_quality(docs.where(~held_out), table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality(field)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from those outside the held-out fold."""
+    docs, held_out = table(spark, data_dir, "documents"), fold(F.col("doc_id")) == 0
+    network = fit_languages(docs.where(~held_out))
+    rows = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return identify_languages(rows, network).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_text(pages).select("page_id", "url", "text", "n_chars")

@@ -55,3 +55,39 @@ def fold(row_id: Column, folds: int = 5) -> Column:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table of the data folder; the path may be of any store Spark reads."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def labelled_texts(docs: DataFrame, label: str, rows: int, id_col: str = "doc_id",
+                   text_col: str = "text") -> list[tuple[str, object]]:
+    """About ``rows`` (text, label) pairs to learn from, in equal parts for each label value.
+
+    Picked by a hash of the document id, so the same rows come back at every run.
+    Null texts and labels are left out.
+    """
+    known = docs.where(F.col(label).isNotNull() & F.col(text_col).isNotNull())
+    sizes = {row[0]: row[1] for row in known.groupBy(label).count().collect()}
+    share = F.lit(0.0)
+    for value, size in sizes.items():
+        share = F.when(F.col(label) == F.lit(value), rows / len(sizes) / size).otherwise(share)
+    draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1_000_003)) / 1_000_003
+    return sorted((row[0], row[1]) for row in known.where(draw < share).select(text_col, label).collect())
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 * (1 + np.tanh(0.5 * values))
+
+
+class Adam:
+    """Gradient steps with per-parameter rates."""
+
+    def __init__(self, parameters: list[np.ndarray], rate: float):
+        self.parameters, self.rate, self.count = parameters, rate, 0
+        self.mean = [np.zeros_like(p) for p in parameters]
+        self.square = [np.zeros_like(p) for p in parameters]
+
+    def step(self, gradients: list[np.ndarray]) -> None:
+        self.count += 1
+        for p, g, m, v in zip(self.parameters, gradients, self.mean, self.square):
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            p -= self.rate * (m / (1 - 0.9**self.count)) / (np.sqrt(v / (1 - 0.99**self.count)) + 1e-8)
