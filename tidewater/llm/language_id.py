@@ -106,7 +106,7 @@ class ByteNetwork:
 
 def fit_languages(docs: DataFrame, rows: int = SAMPLE_ROWS) -> ByteNetwork:
     """Learn from a bounded sample of the documents (doc_id, text, lang) that have a language."""
-    return ByteNetwork.fit(labelled_texts(docs, "lang", rows))
+    return ByteNetwork.fit(labelled_texts(docs, docs.select("doc_id", "lang"), "lang", rows))
 
 
 def language(network: ByteNetwork):

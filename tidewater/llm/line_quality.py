@@ -131,9 +131,7 @@ class LineField:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> LineField:
     """Learn from a bounded sample of the documents that ``labels`` (doc_id, quality) covers."""
-    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
-        F.min("quality").alias("quality"))
-    return LineField.fit(labelled_texts(docs.select("doc_id", "text").join(known, "doc_id"), "quality", rows))
+    return LineField.fit(labelled_texts(docs, labels, "quality", rows))
 
 
 def quality(field: LineField):

@@ -57,20 +57,23 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def labelled_texts(docs: DataFrame, label: str, rows: int, id_col: str = "doc_id",
-                   text_col: str = "text") -> list[tuple[str, object]]:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> list[tuple[str, object]]:
     """About ``rows`` (text, label) pairs to learn from, in equal parts for each label value.
 
-    Picked by a hash of the document id, so the same rows come back at every run.
-    Null texts and labels are left out.
+    The labels (doc_id, ``label``) are drawn by a hash of the document id, so the
+    same rows come back at every run; only the drawn ones, which are bounded,
+    are sent to the documents.  Null texts, ids and labels are left out.
     """
-    known = docs.where(F.col(label).isNotNull() & F.col(text_col).isNotNull())
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.min(label).alias(label))
     sizes = {row[0]: row[1] for row in known.groupBy(label).count().collect()}
     share = F.lit(0.0)
     for value, size in sizes.items():
         share = F.when(F.col(label) == F.lit(value), rows / len(sizes) / size).otherwise(share)
-    draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1_000_003)) / 1_000_003
-    return sorted((row[0], row[1]) for row in known.where(draw < share).select(text_col, label).collect())
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_003)) / 1_000_003
+    drawn = F.broadcast(known.where(draw < share))
+    texts = docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id")
+    return sorted((row[0], row[1]) for row in texts.select("text", label).collect())
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

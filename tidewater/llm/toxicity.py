@@ -125,8 +125,7 @@ class SeverityModel:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> SeverityModel:
     """Learn from a bounded sample of the documents that ``labels`` (doc_id, toxic) covers."""
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return SeverityModel.fit(labelled_texts(docs.select("doc_id", "text").join(known, "doc_id"), "toxic", rows))
+    return SeverityModel.fit(labelled_texts(docs, labels, "toxic", rows))
 
 
 def severity(model: SeverityModel):
