@@ -40,6 +40,12 @@ def decode_utf8(value="value") -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def _strict_json(text, kind: str) -> Column:
+    """The text as the only element of a JSON array, so that nothing may follow it."""
+    return F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), kind,
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
 def payload_fields(text) -> Column:
     """A JSON object text as a map of field texts; null for anything but one object.
 
@@ -48,7 +54,8 @@ def payload_fields(text) -> Column:
     text: a JSON string's characters or a number's literal; nested values
     come back as JSON text.
     """
-    return F.from_json(_col(text), "map<string,string>")
+    objects = _strict_json(text, "array<map<string,string>>")
+    return F.when(F.size(objects) == 1, objects[0])
 
 
 def rejection_reason(text, fields) -> Column:
@@ -56,8 +63,8 @@ def rejection_reason(text, fields) -> Column:
     text, fields = _col(text), _col(fields)
     return (F.when(text.isNull(), F.lit(REASON_UTF8))
              .when(fields.isNull(),
-                   F.when(F.try_parse_json(text).isNull(), F.lit(REASON_JSON))
-                    .otherwise(F.lit(REASON_NOT_OBJECT))))
+                   F.when(F.size(_strict_json(text, "array<string>")) == 1, F.lit(REASON_NOT_OBJECT))
+                    .otherwise(F.lit(REASON_JSON))))
 
 
 def parse_messages(df: DataFrame, fields: list[str], value: str = "value",
@@ -122,11 +129,12 @@ def attribute_event_time(attributes="attributes", name: str = "creation_date") -
     text with a zone and converted to UTC.  Missing or unreadable gives null.
     """
     raw = _col(attributes)[name]
-    # Up to 15 digits: later than year 30000 is no event time (and would overflow).
-    millis = F.when(raw.rlike(r"^[0-9]{1,15}$"), F.timestamp_millis(raw.try_cast("bigint")))
+    # Later than year 30000 is no event time (and would overflow).
+    number = F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast("bigint"))
+    millis = F.when(number < 10**15, F.timestamp_millis(F.least(number, F.lit(10**15))))
     rfc3339 = F.when(
         raw.rlike(r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$"),
-        F.try_to_timestamp(F.upper(F.regexp_replace(raw, r"(\.\d{1,6})\d*", "$1")),
+        F.try_to_timestamp(F.upper(F.translate(F.regexp_replace(raw, r"(\.\d{1,6})\d*", "$1"), " ", "T")),
                            F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")))
     return F.coalesce(millis, rfc3339)
 

@@ -17,9 +17,10 @@ def _as_timestamp(bound) -> Column:
     if isinstance(bound, Column):
         return bound
     if isinstance(bound, dt.datetime):
-        return F.lit(bound).cast("timestamp")
+        # A time without a zone is UTC, wherever the job runs.
+        return F.lit(bound if bound.tzinfo else bound.replace(tzinfo=dt.timezone.utc))
     if isinstance(bound, dt.date):
-        return F.lit(dt.datetime(bound.year, bound.month, bound.day)).cast("timestamp")
+        return F.lit(dt.datetime(bound.year, bound.month, bound.day, tzinfo=dt.timezone.utc))
     return F.lit(str(bound)).cast("timestamp")
 
 
@@ -38,10 +39,8 @@ def filter_year_range(df: DataFrame, column: str, first_year: int, last_year: in
     Written as a half-open time range rather than ``year(ts) BETWEEN`` so the
     filter pushes down to the scan.
     """
-    lo = dt.datetime(first_year, 1, 1)
-    hi = dt.datetime(last_year + 1, 1, 1)
-    return df.where((F.col(column) >= F.lit(lo).cast("timestamp"))
-                    & (F.col(column) < F.lit(hi).cast("timestamp")))
+    lo, hi = dt.date(first_year, 1, 1), dt.date(last_year + 1, 1, 1)
+    return df.where((F.col(column) >= _as_timestamp(lo)) & (F.col(column) < _as_timestamp(hi)))
 
 
 def key_by(df: DataFrame, key: str | Column, key_name: str = "key",

@@ -17,8 +17,8 @@ from tidewater.sinks.writers import encode_messages, write_messages
 from tidewater.sources.tables import read_csv, read_query
 from tidewater.sources.topics import read_topic
 
-EXTRACT_LO = dt.datetime(2008, 11, 25)
-EXTRACT_HI = dt.datetime(2008, 11, 27)
+EXTRACT_LO = dt.datetime(2008, 11, 25, tzinfo=dt.timezone.utc)
+EXTRACT_HI = dt.datetime(2008, 11, 27, tzinfo=dt.timezone.utc)
 EXTRACT_LIMIT = 1000
 FIRST_YEAR, LAST_YEAR = 2008, 2009
 
@@ -41,7 +41,8 @@ LIMIT :n
 
 
 def _year_bounds(first: int, last: int) -> dict:
-    return {"lo": dt.datetime(first, 1, 1), "hi": dt.datetime(last + 1, 1, 1)}
+    utc = dt.timezone.utc
+    return {"lo": dt.datetime(first, 1, 1, tzinfo=utc), "hi": dt.datetime(last + 1, 1, 1, tzinfo=utc)}
 
 
 def questions_of_years(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR,

@@ -68,9 +68,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     """
     headers = F.coalesce(F.col("headers"),
                          F.array().cast("array<struct<key:string,value:binary>>"))
-    attributes = F.map_from_entries(F.transform(
-        headers, lambda h: F.struct(h["key"].alias("key"),
-                                    F.decode(h["value"], "UTF-8").alias("value"))))
+    names = F.array_distinct(F.transform(headers, lambda h: h["key"]))
+    attributes = F.map_from_arrays(names, F.transform(names, lambda name: F.decode(
+        F.element_at(F.filter(headers, lambda h: h["key"] == name), -1)["value"], "UTF-8")))
     return records.select(
         (F.shiftleft(F.col("partition").cast("bigint"), 43) + F.col("offset")).alias("message_id"),
         F.col("timestamp").alias("publish_time"),
