@@ -8,6 +8,7 @@ import pytest
 
 from tidewater.llm import exact_duplicates
 from tidewater.llm.exact_duplicates import copy_groups, drop_copies
+from tidewater.llm.shared import numbered
 
 
 def texts():
@@ -49,3 +50,18 @@ def test_one_row_of_each_group_stays_with_all_columns(spark, scratch):
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect())) == [(1, "a  b", None), (2, None, "y"), (5, "c", "z")]
     assert drop_copies(docs.limit(0)).count() == 0
+
+
+def test_row_numbers_do_not_follow_the_number_of_cores(spark, scratch):
+    spark.range(4000).repartition(16).write.parquet(scratch)
+    seen = []
+    for cores in (2, 7):  # what Spark counts after executors came or went
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", cores)
+        spark.conf.set("spark.sql.files.openCostInBytes", 1)
+        try:
+            docs = spark.read.parquet(scratch)
+            seen.append(sorted(map(tuple, numbered(docs, docs.id).collect())))
+        finally:
+            spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert seen[0] == seen[1]

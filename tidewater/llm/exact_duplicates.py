@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import staged
+from tidewater.llm.shared import numbered, staged
 
 BLOCK_CHARS = 4096
 
@@ -84,7 +84,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     the first row read).  ``row`` numbers the rows of ``docs`` in reading order.
     """
     text = normalised(F.col(text_col))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text.alias("text"))
+    rows = numbered(docs, F.col(id_col).alias("doc_id"), text.alias("text"))
     payload = F.struct("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     named = name_documents(rows.select("row", "text", payload.alias("payload")))
     named = named.select("row", "payload.*", "level", "name")
@@ -103,5 +103,4 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ``docs`` is read twice and must give the same rows in the same order, as a written table does.
     """
     dropped = copy_groups(docs, id_col, text_col).where("not kept").select("row")
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-    return numbered.join(dropped, "row", "left_anti").select("doc.*")
+    return numbered(docs, F.struct("*").alias("doc")).join(dropped, "row", "left_anti").select("doc.*")

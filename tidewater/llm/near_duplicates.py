@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidewater.llm.shared import row_chunks, staged, text_bytes
+from tidewater.llm.shared import numbered, row_chunks, staged, text_bytes
 
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.999
 MINIMA = 64
@@ -286,8 +286,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``class_id`` is the smallest document id of the class.  ``row`` numbers the
     rows of ``docs``, which is read twice and must keep its order, as a written table does.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                       F.col(text_col).cast(StringType()).alias("text"))
+    rows = numbered(docs, F.col(id_col).alias("doc_id"), F.col(text_col).cast(StringType()).alias("text"))
     sketches = staged(rows.select("row", "doc_id", _sketcher()("text").alias("s")).select("row", "doc_id", "s.*"),
                       "sketches")
     same = ["one", "two"]
@@ -318,5 +317,4 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each class."""
     dropped = near_copy_classes(docs, id_col, text_col).where("not kept").select("row")
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-    return numbered.join(dropped, "row", "left_anti").select("doc.*")
+    return numbered(docs, F.struct("*").alias("doc")).join(dropped, "row", "left_anti").select("doc.*")

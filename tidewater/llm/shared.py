@@ -47,6 +47,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, *columns: Column) -> DataFrame:
+    """``columns`` of every row, and ``row``: its number in reading order.
+
+    Spark cuts files into splits by the cores it has at that moment, so a table
+    read again after an executor was lost could be numbered otherwise.  The
+    session therefore keeps the number of splits it first aims for.
+    """
+    spark, setting = docs.sparkSession, "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    return docs.select(F.monotonically_increasing_id().alias("row"), *columns)
+
+
 def fold(row_id: Column, folds: int = 5) -> Column:
     """Stable fold number of a row: crc32 of its id as text, modulo ``folds``."""
     return F.crc32(F.coalesce(row_id.cast("string"), F.lit(""))) % folds
