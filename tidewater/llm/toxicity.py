@@ -14,6 +14,7 @@ without toxic examples nothing is.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 
 import numpy as np
@@ -35,7 +36,8 @@ def word_features(word: str) -> list[str]:
 
 
 def text_features(text: str | None) -> set[str]:
-    return {feature for word in set(WORD.findall((text or "").lower())) for feature in word_features(word)}
+    # Texts share most features: interned, each is held in memory once.
+    return {sys.intern(feature) for word in set(WORD.findall((text or "").lower())) for feature in word_features(word)}
 
 
 class SeverityModel:
