@@ -100,3 +100,18 @@ def test_arrival_watermarks_match_a_loop(spark, scratch):
     for r in late:
         assert r["window_end"] <= r["watermark"]
     assert len(late) > 0
+
+
+def test_arrival_order_is_the_same_in_one_file_and_in_many(spark, scratch):
+    t0, rng = dt.datetime(2023, 7, 3), random.Random(9)
+    rows = [(i, t0 + dt.timedelta(seconds=i * 30 - (rng.randrange(3000) if rng.random() < 0.1 else 0)), None, b"{}")
+            for i in range(300)]
+    found = []
+    for name, files in (("one", 1), ("many", 20)):
+        for half in (rows[:150], rows[150:]):  # two writes, each of one or many files
+            spark.createDataFrame(half, ENVELOPE).repartitionByRange(files, "message_id").sortWithinPartitions(
+                "message_id").write.mode("append").parquet(f"{scratch}/{name}")
+        topic = read_topic(spark, f"{scratch}/{name}").select("message_id", "publish_time")
+        found.append({r["message_id"]: r["max_before"] for r in arrival_watermarks(topic).collect()})
+    times = [row[1] for row in rows]
+    assert found[0] == found[1] == {i: max(times[:i], default=None) for i in range(300)}

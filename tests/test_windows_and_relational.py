@@ -4,18 +4,18 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidewater.operators.relational import (count_rows, filter_time_range, filter_year_range,
-                                            key_by)
+from tidewater.operators.relational import (conform_to_schema, count_rows, filter_time_range,
+                                            filter_year_range, key_by)
 from tidewater.operators.windows import windowed_count
 
 
-def test_fixture_hours_in_one_window(spark):
-    # Post creation hours 16..23 with these counts, all published within one clock hour.
-    counts = {16: 6, 17: 6, 18: 4, 19: 9, 20: 12, 21: 14, 22: 23, 23: 15}
+def test_creation_hours_in_one_window(spark):
+    # Post creation hours with these counts (made up for the test), all published within one clock hour.
+    counts = {3: 2, 7: 11, 8: 1, 12: 5, 19: 30}
     rows = []
     for hour, n in counts.items():
         for i in range(n):
-            rows.append((dt.datetime(2023, 7, 3, 23, 0, i % 60), f"2023-07-03T{hour}:00:00"))
+            rows.append((dt.datetime(2023, 7, 3, 23, 0, i % 60), f"2023-07-03T{hour:02d}:00:00"))
     df = spark.createDataFrame(rows, "publish_time timestamp, creation_date string")
     out = windowed_count(df, "publish_time", 3600, keys=["creation_date"]).collect()
     assert {r["window_start"] for r in out} == {dt.datetime(2023, 7, 3, 23)}
@@ -59,3 +59,9 @@ def test_key_by(spark):
     df = spark.createDataFrame([("1", "a")], "id string, v string")
     row = key_by(df, "id").first()
     assert row["key"] == "1" and row["value"]["v"] == "a"
+
+
+def test_conform_to_schema_renames_and_casts(spark):
+    df = spark.createDataFrame([("7", "x", 1)], "n string, v string, other int")
+    out = conform_to_schema(df, [("v", "name", "string"), ("n", "size", "bigint")])
+    assert out.dtypes == [("name", "string"), ("size", "bigint")] and tuple(out.first()) == ("x", 7)

@@ -1,4 +1,4 @@
-"""Projection, filters, keys, limits and simple aggregates."""
+"""Time ranges, keyed records, sink schemas and row counts."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project_columns(df: DataFrame, *columns: str) -> DataFrame:
-    """Keep the named columns, in that order."""
-    return df.select(*columns)
-
-
 def _as_timestamp(bound) -> Column:
     if isinstance(bound, Column):
         return bound
@@ -55,30 +50,6 @@ def conform_to_schema(df: DataFrame, spec: list[tuple[str, str, str]]) -> DataFr
     return df.select(*[F.col(src).cast(typ).alias(name) for src, name, typ in spec])
 
 
-def limit_rows(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
-    """At most ``n`` rows; ordering first makes the pick repeatable."""
-    if order_by:
-        df = df.orderBy(*order_by)
-    return df.limit(n)
-
-
-def group_by_key(df: DataFrame, keys: list[str | Column], value: str | Column,
-                 name: str = "values") -> DataFrame:
-    """All values of each key in one list, repeats kept."""
-    value_col = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.collect_list(value_col).alias(name))
-
-
-def count_per_key(df: DataFrame, keys: list[str | Column], name: str = "count") -> DataFrame:
-    """Rows per key; partial counts are combined before the shuffle."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def count_rows(df: DataFrame, name: str = "count") -> DataFrame:
     """One row holding the number of rows; 0 for an empty input."""
     return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def distinct_values(df: DataFrame, *columns: str) -> DataFrame:
-    """Distinct rows over the given columns (all columns when none given)."""
-    return (df.select(*columns) if columns else df).distinct()

@@ -5,9 +5,9 @@ event time among the messages that arrived before it, minus the job's
 allowed lateness.  A message whose window ends at or before that watermark
 arrives after its window was closed, and the job drops it.
 
-Arrival order is the row order of the topic.  The running maximum is
-computed without a global sort: the maximum per input split, a prefix
-maximum over the (few) splits, and a running maximum inside each split.
+Arrival order is the order of the topic's files and of the rows in each.  The
+running maximum is computed without a global sort: the maximum per block of
+rows, a prefix maximum over the (few) blocks, and a running maximum inside each.
 """
 
 from __future__ import annotations
@@ -28,26 +28,33 @@ WINDOWED_JOBS = [
 ]
 
 
+BLOCK_ROWS = 1_000_000
+
+
 def arrival_watermarks(messages: DataFrame, time_col: str = "publish_time") -> DataFrame:
     """Add ``max_before``: the largest event time among earlier arrivals (null for the first).
 
-    ``messages`` must come straight from a scan, so that
-    ``monotonically_increasing_id`` follows the row order of each split.
+    ``messages`` must come from a Parquet scan.  Files of one write
+    (``part-<number>-<write>``) follow their numbers, and writes follow the time
+    of their first file, so the order does not depend on how Spark splits the scan.
     """
-    seq = messages.withColumn("_seq", F.monotonically_increasing_id())
-    seq = seq.withColumn("_split", F.shiftrightunsigned("_seq", 33))
-    per_split = seq.groupBy("_split").agg(F.max(time_col).alias("_split_max"))
-    # One row per input split: a proven, small bound on what is broadcast.
-    prefix = per_split.select(
-        "_split", F.max("_split_max").over(
-            Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_split"))
-    inside = Window.partitionBy("_split").orderBy("_seq").rowsBetween(
-        Window.unboundedPreceding, -1)
-    running = seq.withColumn("_before_in_split", F.max(time_col).over(inside))
-    joined = running.join(F.broadcast(prefix), "_split", "left")
-    return joined.withColumn("max_before", F.greatest("_before_split", "_before_in_split")).drop(
-        "_seq", "_split", "_before_split", "_before_in_split")
+    meta, kept = F.col("_metadata"), messages.columns
+    placed = messages.select(
+        *kept, meta["file_path"].alias("_file"), meta["file_name"].alias("_name"),
+        meta["file_modification_time"].alias("_written"), meta["row_index"].alias("_place"),
+        F.floor(meta["row_index"] / BLOCK_ROWS).alias("_block"))
+    blocks = placed.groupBy("_file", "_block").agg(
+        F.first("_name").alias("_name"), F.first("_written").alias("_written"), F.max(time_col).alias("_block_max"))
+    blocks = blocks.withColumn("_write", F.regexp_replace("_name", r"^part-\d+-", ""))
+    started = F.min("_written").over(Window.partitionBy("_write"))
+    # One row per block of rows: an ordered running maximum over few rows.
+    earlier = Window.orderBy("_started", "_write", "_name", "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.withColumn("_started", started).select(
+        "_file", "_block", F.max("_block_max").over(earlier).alias("_before_block"))
+    inside = Window.partitionBy("_file", "_block").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    running = placed.withColumn("_before_in_block", F.max(time_col).over(inside))
+    return running.join(before, ["_file", "_block"]).select(
+        *kept, F.greatest("_before_block", "_before_in_block").alias("max_before"))
 
 
 def late_messages(messages: DataFrame, window_seconds: int, lateness_seconds: int,
