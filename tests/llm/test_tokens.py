@@ -112,3 +112,12 @@ def test_packed_pieces_hold_the_documents(spark):
         assert row.ids == part and row.length == len(part) and row.ids_crc32 == zlib.crc32(np.array(part, "<u4"))
     assert sum(len(row.ids) for row in packed_sequences(packed).collect()) == total
     assert pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_running_text_gives_the_same_ids():
+    """New words are encoded side by side; each text still has the ids of its own encoding."""
+    texts = [" a b  c\n d", "a <|endoftext|> b", "it's 'll  's", "a \x85b \u3000c \x1c e", None, "", " ", "\u0120x \u0120y"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        found = encoder(tokenizer_file(name))
+        want = [e.ids for e in found.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+        assert [ids.tolist() for ids in found.stream(texts)] == want

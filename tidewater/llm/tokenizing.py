@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECE = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
 CACHED_PIECES = 1_000_000  # about 200 MB
+JOINED_PIECES = 2000
 
 
 class CachedEncoder:
@@ -29,9 +30,14 @@ class CachedEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
         self.tokenizer = Tokenizer.from_file(path)
-        largest = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        largest = max(vocabulary.values())
         self.kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        # Ids that hold a leading space (byte-level vocabularies write it as \u0120).
+        self.spaced = np.zeros(largest + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
+        self.keeps_spaces = self.spaced[self.tokenizer.encode(" a b", add_special_tokens=False).ids].sum() == 2
 
     def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """Unsigned ids of each text; null gives none."""
@@ -41,12 +47,29 @@ class CachedEncoder:
             # What came first is what comes most.
             self.known = dict(itertools.islice(self.known.items(), CACHED_PIECES // 2))
             new = set().union(*split).difference(self.known)
+        if self.keeps_spaces:
+            words = [piece for piece in new if piece[0] == " " and len(piece) > 1 and not piece[1].isspace()]
+            self.learn_joined(words)
+            new.difference_update(words)
         new = list(new)
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             ids = found.ids
             self.known[piece] = self.pack(len(ids), *ids)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.kind) for pieces in split]
 
+    def learn_joined(self, words: list[str]) -> None:
+        """Cache the ids of pieces with one leading space, encoded as a running text.
+
+        Only a piece's first id holds a space, which tells where each begins.
+        """
+        groups = [words[i:i + JOINED_PIECES] for i in range(0, len(words), JOINED_PIECES)]
+        texts = ["".join(group) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, self.kind)
+            places = (np.append(np.flatnonzero(self.spaced[ids]), len(ids)) * self.kind.itemsize).tolist()
+            packed = ids.tobytes()
+            self.known.update(zip(group, map(packed.__getitem__, map(slice, places, places[1:])), strict=True))
+
     def stream(self, texts: list[str | None], group: int = 256) -> Iterator[np.ndarray]:
         """Ids of many texts in order, a group of texts at a time."""
         for start in range(0, len(texts), group):
