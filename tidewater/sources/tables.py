@@ -31,9 +31,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as one row per line (``value``), with the file they came from."""
+    """Text files as one row per line (``value``), with the file they came from; only a line feed ends a line."""
     from pyspark.sql import functions as F
-    return spark.read.text(path).withColumn("file_name", F.col("_metadata.file_name"))
+    return spark.read.text(path, lineSep="\n").withColumn("file_name", F.col("_metadata.file_name"))
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
