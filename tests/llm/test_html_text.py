@@ -37,3 +37,12 @@ def test_articles_of_two_templates(spark):
 def test_nested_furniture_is_skipped_whole():
     text = "<article><p>a</p><div class=ad><div>x</div>y</div><ul><li>b</li><li>c</li></ul></article>z"
     assert main_text(text, "article") == "a\nb\nc"
+
+
+def test_wrappers_and_headings_are_not_furniture():
+    inner = "<article><h2 id=related>Related work</h2><p>Long text of the page</article>"
+    want = "Related work\nLong text of the page"
+    for name in ("content-sidebar-wrap", "main has-sidebar", "main sidebar"):
+        assert main_text(f"<body><nav>Menu</nav><div class='{name}'>{inner}</div><div class=sidebar>x</div>", "article") == want
+    text = "<form id=page><p>All the text there is</p></form><div class='ad top'>Buy</div>"
+    assert main_text(text, None) == "All the text there is"

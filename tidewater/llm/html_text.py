@@ -21,7 +21,6 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -33,96 +32,154 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-# Elements, and words in classes, ids and roles, that mark page furniture.
+# Elements, and whole class names, ids and roles, that mark page furniture.
 FURNITURE = set("head title nav header footer aside form button select iframe svg".split())
-FURNITURE_WORDS = set(
+FURNITURE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies footer "
     "header menu nav navbar navigation newsletter notice notices popup promo related share sidebar social sponsored "
-    "subscribe".split())
+    "subscribe site-header site-footer main-menu main-navigation cookie-notice cookie-banner related-posts".split())
+UNSEEN = set("head title button select iframe svg".split())  # never text of the page
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo br cite code data dfn em font i img kbd label mark q s samp small span strong sub sup "
              "time tt u var wbr".split())
 
 
-def page_parts(page: str) -> Iterator[tuple[str, str, str, str]]:
-    """(kind, element, template token, text) in page order; kind is open, close or text."""
-    at = 0
+class Element:
+    """An element of a page; ``size`` is the text inside it, without that of links."""
+
+    __slots__ = ("name", "token", "parent", "size", "skipped")
+
+    def __init__(self, name: str, token: str, parent: Element | None):
+        self.name, self.token, self.parent, self.size, self.skipped = name, token, parent, 0, False
+
+
+def element_token(name: str, attributes: str) -> str:
+    """Element name, then its class names, ids and roles without digits, sorted."""
+    if "=" not in attributes:
+        return name
+    marks = {re.sub(r"\d+", "", word) for value in NAMED.findall(attributes) for word in value.strip("\"'").lower().split()}
+    return " ".join([name, *sorted(marks - {""})])
+
+
+def close_element(opened: list[Element], name: str) -> None:
+    """End the innermost open element of this name; a stray end tag never ends an article around it."""
+    for k in range(len(opened) - 1, 0, -1):
+        if opened[k].name == name:
+            del opened[k:]
+            return
+        if opened[k].name in ("article", "main") and name not in ("article", "main"):
+            return
+
+
+def parse_page(page: str) -> tuple[list[Element], list[tuple[Element, str | None]]]:
+    """Elements in page order, the page itself first, and (element, text); None for text ends a line."""
+    root = Element("", "", None)
+    elements, flow, opened = [root], [], [root]
+    at = links = 0
     for match in MARKUP.finditer(page):
         if match.start() > at:
-            yield "text", "", "", page[at:match.start()]
+            text = page[at:match.start()]
+            flow.append((opened[-1], text))
+            if not links:
+                opened[-1].size += len(text.strip())
         at = match.end()
-        if name := match[3]:
-            name = name.lower()
-            if match[2]:
-                yield "close", name, "", ""
-            else:
-                marks = " ".join(sorted({word.lower() for value in NAMED.findall(match[4])
-                                         for word in re.findall(r"[^\W\d_]+", value)}))
-                yield "open", name, f"{name} {marks}".strip(), ""
+        if not match[3]:
+            continue
+        name = match[3].lower()
+        if name == "a":
+            links = 0 if match[2] else 1
+        elif name not in INLINE:
+            links = 0
+        if match[2]:
+            if name not in ("html", "body"):
+                if name not in INLINE:
+                    flow.append((opened[-1], None))
+                close_element(opened, name)
+        else:
+            if name not in INLINE:
+                flow.append((opened[-1], None))
+            if name == "br":
+                flow.append((opened[-1], " "))
+            if name not in VOID and not (name == "svg" and match[4].endswith("/")):
+                opened.append(Element(name, element_token(name, match[4]), opened[-1]))
+                elements.append(opened[-1])
     if at < len(page):
-        yield "text", "", "", page[at:]
-
-
-def is_furniture(name: str, token: str, in_article: bool) -> bool:
-    if name in FURNITURE and not (in_article and name == "header"):
-        return True
-    return name not in ("html", "body") and not FURNITURE_WORDS.isdisjoint(token.split()[1:])
+        flow.append((opened[-1], page[at:]))
+        opened[-1].size += len(page[at:].strip())
+    for element in reversed(elements[1:]):
+        element.parent.size += element.size
+    return elements, flow
+
+
+def is_furniture(element: Element, in_article: bool) -> bool:
+    name = element.name
+    if name in ("", "html", "body") or name in HEADINGS:
+        return False
+    marks = FURNITURE_NAMES.intersection(element.token.split()[1:]) if " " in element.token else set()
+    if in_article:
+        return name in FURNITURE and name != "header" or bool(marks - {"header"})
+    return name in FURNITURE or bool(marks)
+
+
+def skip_furniture(elements: list[Element], articles: frozenset[str]) -> None:
+    """Mark furniture and all inside it, but nothing that holds the article.
+
+    On a page without an article, nothing that holds most of its text is marked.
+    """
+    found = [e for e in elements if e.size and (e.name == "article" or e.token in articles)]
+    holding = set()
+    if found:
+        largest = max(e.size for e in found)
+        for element in found:
+            while element and 2 * element.size >= largest and element not in holding:
+                holding.add(element)
+                element = element.parent
+    else:
+        holding = {e for e in elements if 2 * e.size > elements[0].size}
+    within = set()
+    for element in elements[1:]:
+        if element.parent in within or element.name in ("article", "main") or (
+                element.token in articles and element.name not in ("html", "body")):
+            within.add(element)
+        element.skipped = element.parent.skipped or element.name in UNSEEN or (
+            element not in holding and is_furniture(element, element.parent in within))
 
 
 def template_tokens(page: str | None) -> list[dict]:
     """Per tag of a page: how often it occurs, its place, and the text length inside."""
+    elements, _ = parse_page(page or "")
+    skip_furniture(elements, frozenset())
     count, place, inside = Counter(), {}, Counter()
-    opened: list[tuple[str, str]] = []
-    skipped, depth = "", 0  # furniture being passed over, and elements of its name open in it
-    for kind, name, token, text in page_parts(page or ""):
-        if kind == "open" and not skipped:
-            count[token] += 1
-            place.setdefault(token, len(place))
-            if is_furniture(name, token, False) and name not in VOID:
-                skipped, depth = name, 1
-            elif name not in VOID and name not in INLINE and name not in ("p", "li"):
-                opened.append((name, token))
-        elif skipped:
-            depth += (kind == "open") - (kind == "close") if name == skipped else 0
-            skipped = skipped if depth else ""
-        elif kind == "close":
-            found = [k for k, (element, _) in enumerate(opened) if element == name]
-            if found:
-                del opened[found[-1]:]
-        elif kind == "text" and (size := len(text.strip())):
-            for element in {token for _, token in opened}:
-                inside[element] += size
+    for element in elements[1:]:
+        if not element.skipped and element.name not in INLINE and element.name not in ("p", "li"):
+            count[element.token] += 1
+            place.setdefault(element.token, len(place))
+            inside[element.token] += element.size
     return [{"token": token, "count": n, "place": place[token], "inside": inside[token]} for token, n in count.items()]
 
 
 def main_text(page: str | None, article: str | None) -> str:
-    """Text blocks inside the ``article`` element (or all, where the page lacks it), one a line."""
-    parts = list(page_parts(page or ""))
-    has_article = any(kind == "open" and token == article for kind, _, token, _ in parts)
+    """Text blocks inside the ``article`` elements (or all, where the page has no text in them), one a line."""
+    articles = frozenset([article] if article else [])
+    elements, flow = parse_page(page or "")
+    skip_furniture(elements, articles)
+    chosen = set()
+    for element in elements[1:]:
+        if not element.skipped and (element.token in articles or element.parent in chosen):
+            chosen.add(element)
+    return (lines(flow, chosen) if chosen else "") or lines(flow, {e for e in elements if not e.skipped})
+
+
+def lines(flow: list[tuple[Element, str | None]], chosen: set[Element]) -> str:
     blocks, block = [], []
-    inside, level = not has_article, 0
-    skipped, depth = "", 0
-    for kind, name, token, text in parts:
-        if skipped:
-            depth += (kind == "open") - (kind == "close") if name == skipped else 0
-            skipped = skipped if depth else ""
-            continue
-        if kind == "text":
-            if inside:
+    for element, text in flow:
+        if element in chosen:
+            if text is None:
+                blocks.append("".join(block))
+                block = []
+            else:
                 block.append(text)
-            continue
-        if name not in INLINE:
-            blocks.append("".join(block))
-            block = []
-        elif name == "br":
-            block.append(" ")
-        if has_article and kind == "open" and not inside and token == article:
-            inside, level, article_name = True, 1, name
-        elif has_article and inside and name == article_name:
-            level += 1 if kind == "open" else -1
-            inside = level > 0
-        elif kind == "open" and name not in VOID and is_furniture(name, token, has_article and inside):
-            skipped, depth = name, 1
     blocks.append("".join(block))
     clean = (" ".join(html.unescape(part).split()) for part in blocks)
     return "\n".join(part for part in clean if part)
