@@ -46,3 +46,11 @@ def test_wrappers_and_headings_are_not_furniture():
         assert main_text(f"<body><nav>Menu</nav><div class='{name}'>{inner}</div><div class=sidebar>x</div>", "article") == want
     text = "<form id=page><p>All the text there is</p></form><div class='ad top'>Buy</div>"
     assert main_text(text, None) == "All the text there is"
+
+
+def test_skipped_elements_end_without_end_tags():
+    assert main_text("<article><p class=notice>Hint<p>Main text<p>goes on</article>", "article") == "Main text\ngoes on"
+    assert main_text("<article><ul><li class=ad>Buy<li>one<li>two</ul>end</article>", "article") == "one\ntwo\nend"
+    assert main_text("<article><div><p class=notice>Hint</div>Main text</article>", "article") == "Main text"
+    assert main_text("<article><p class=notice>Hint<li>Main text</article>", "article") == "Main text"
+    assert main_text("<head><title>T</title><body><p>Main text", None) == "Main text"

@@ -43,6 +43,15 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo br cite code data dfn em font i img kbd label mark q s samp small span strong sub sup "
              "time tt u var wbr".split())
+# Start tags that end an open p; groups whose members end each other; elements that such an end stays within.
+ENDS_P = set("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+             "header hgroup hr li dt dd main menu nav ol p pre section table ul".split())
+SIBLINGS = {name: set(group.split()) for group in ("li", "dt dd", "td th", "tr", "thead tbody tfoot", "option")
+            for name in group.split()}
+SCOPE = set("html body main article section nav aside header footer form fieldset figure blockquote ul ol menu dl table "
+            "select".split())
+IN_HEAD = set("title base link meta".split())
+DEEPEST = 512  # as in browsers; deeper elements stand beside each other
 
 
 class Element:
@@ -72,6 +81,24 @@ def close_element(opened: list[Element], name: str) -> None:
             return
 
 
+def end_implied(opened: list[Element], name: str) -> None:
+    """End what HTML ends by itself where a ``name`` element starts: a head, p, li, table cell and the like."""
+    if opened[-1].name == "head" and name not in IN_HEAD:
+        opened.pop()
+    if name in ENDS_P:
+        k = len(opened) - 1
+        while opened[k].name in INLINE:
+            k -= 1
+        if opened[k].name == "p":
+            del opened[k:]
+    if name in SIBLINGS:
+        k = len(opened) - 1
+        while k and opened[k].name not in SCOPE and opened[k].name not in SIBLINGS[name]:
+            k -= 1
+        if opened[k].name in SIBLINGS[name]:
+            del opened[k:]
+
+
 def parse_page(page: str) -> tuple[list[Element], list[tuple[Element, str | None]]]:
     """Elements in page order, the page itself first, and (element, text); None for text ends a line."""
     root = Element("", "", None)
@@ -98,10 +125,13 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[Element, str | None
                 close_element(opened, name)
         else:
             if name not in INLINE:
+                end_implied(opened, name)
                 flow.append((opened[-1], None))
             if name == "br":
                 flow.append((opened[-1], " "))
             if name not in VOID and not (name == "svg" and match[4].endswith("/")):
+                if len(opened) > DEEPEST:
+                    opened.pop()
                 opened.append(Element(name, element_token(name, match[4]), opened[-1]))
                 elements.append(opened[-1])
     if at < len(page):
