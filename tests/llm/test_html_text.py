@@ -54,3 +54,15 @@ def test_skipped_elements_end_without_end_tags():
     assert main_text("<article><div><p class=notice>Hint</div>Main text</article>", "article") == "Main text"
     assert main_text("<article><p class=notice>Hint<li>Main text</article>", "article") == "Main text"
     assert main_text("<head><title>T</title><body><p>Main text", None) == "Main text"
+
+
+def test_title_and_lead_outside_the_body_element(spark):
+    body = "<div class=body>" + "<p>Long text of the page</p>" * 40 + "</div>"
+    wraps = {"a.com": "<article><h1>Title</h1><p>Lead</p>{}</article>",
+             "b.com": "<div class=story><header><h1>Title</h1></header><p>Lead</p><div class=share>Send</div>{}</div>",
+             "c.com": "<article><h1>Title</h1><p>Lead</p><nav>Parts</nav>{}</article>",
+             "d.com": "<h1>Title</h1><p>Lead</p>{}"}
+    rows = [(f"http://{host}/{n}", f"<body><nav>Menu</nav>{wrap.format(body)}<div>More</div><footer>End</footer></body>")
+            for host, wrap in wraps.items() for n in range(1 if host == "a.com" else 5)]
+    got = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {row.text for row in got} == {"\n".join(["Title", "Lead", *["Long text of the page"] * 40])}

@@ -4,8 +4,8 @@ Pages of one host come from a template: its tags occur equally often on every
 page.  For each tag of a host, a fingerprint of its counts over all pages stands
 for the vector of its occurrences.  Tags with equal fingerprints that occur once a
 page form a class, and the largest class is the host's template.  Its elements are nested; the
-innermost one that still holds most of the pages' text is the article, and the
-slots inside it are extracted.  Menus, adverts and other furniture inside or
+innermost one that still holds most of the pages' text is the core, and the widest
+one around it that adds text but no menus or the like is the article, whose slots are extracted.  Menus, adverts and other furniture inside or
 outside are told by their tags, classes, ids and roles.
 
 Only counts per host and tag are gathered, never a host's pages, so a host may
@@ -23,7 +23,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.url_rules import url_host
@@ -39,6 +39,9 @@ FURNITURE_NAMES = set(
     "header menu nav navbar navigation newsletter notice notices popup promo related share sidebar social sponsored "
     "subscribe site-header site-footer main-menu main-navigation cookie-notice cookie-banner related-posts".split())
 UNSEEN = set("head title button select iframe svg".split())  # never text of the page
+# Furniture that also stands within articles, and so doesn't tell where one ends.
+WITHIN_ARTICLES = set("ad ads advert advertisement adverts header newsletter notice notices popup promo share social "
+                      "sponsored subscribe".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo br cite code data dfn em font i img kbd label mark q s samp small span strong sub sup "
@@ -55,12 +58,17 @@ DEEPEST = 512  # as in browsers; deeper elements stand beside each other
 
 
 class Element:
-    """An element of a page; ``size`` is the text inside it, without that of links."""
+    """An element of a page.
 
-    __slots__ = ("name", "token", "parent", "size", "skipped")
+    ``size`` is the text inside it, without that of links; ``lost`` is the part of it in
+    skipped furniture, and ``around`` counts the furniture that stands outside articles.
+    """
+
+    __slots__ = ("name", "token", "parent", "size", "skipped", "lost", "around")
 
     def __init__(self, name: str, token: str, parent: Element | None):
-        self.name, self.token, self.parent, self.size, self.skipped = name, token, parent, 0, False
+        self.name, self.token, self.parent = name, token, parent
+        self.size, self.skipped, self.lost, self.around = 0, False, 0, 0
 
 
 def element_token(name: str, attributes: str) -> str:
@@ -176,17 +184,44 @@ def skip_furniture(elements: list[Element], articles: frozenset[str]) -> None:
             element not in holding and is_furniture(element, element.parent in within))
 
 
+def article_elements(elements: list[Element]) -> list[Element]:
+    """Elements that may be the page's article, widest first; none where that is the whole page.
+
+    The innermost element with 80% of the text is the core, or the ``article`` around it.
+    All elements around it that add no menus, sidebars and the like belong to it.
+    """
+    for element in reversed(elements[1:]):
+        parent = element.parent
+        if not element.skipped:
+            parent.lost += element.lost
+            parent.around += element.around
+        elif not parent.skipped:
+            parent.lost += element.size
+            parent.around += element.name in ("nav", "footer", "aside") or not FURNITURE_NAMES.isdisjoint(
+                set(element.token.split()[1:]) - WITHIN_ARTICLES)
+    text = elements[0].size - elements[0].lost
+    holders = [e for e in elements[1:] if text and not e.skipped and e.name not in INLINE and e.name not in ("p", "li")
+               and 5 * (e.size - e.lost) >= 4 * text]
+    if not holders:
+        return []
+    names = [e.name for e in holders]
+    first = next((names.index(name) for name in ("article", "main") if name in names), len(names) - 1)
+    while first and holders[first - 1].around == holders[first].around:
+        first -= 1
+    return [] if names[first] in ("html", "body") else holders[first:]
+
+
 def template_tokens(page: str | None) -> list[dict]:
-    """Per tag of a page: how often it occurs, its place, and the text length inside."""
+    """Per tag of a page: how often it occurs, its place, and whether it may be the article."""
     elements, _ = parse_page(page or "")
     skip_furniture(elements, frozenset())
-    count, place, inside = Counter(), {}, Counter()
+    count, place = Counter(), {}
     for element in elements[1:]:
         if not element.skipped and element.name not in INLINE and element.name not in ("p", "li"):
             count[element.token] += 1
             place.setdefault(element.token, len(place))
-            inside[element.token] += element.size
-    return [{"token": token, "count": n, "place": place[token], "inside": inside[token]} for token, n in count.items()]
+    found = {element.token for element in article_elements(elements)}
+    return [{"token": token, "count": n, "place": place[token], "article": token in found} for token, n in count.items()]
 
 
 def main_text(page: str | None, article: str | None) -> str:
@@ -198,9 +233,22 @@ def main_text(page: str | None, article: str | None) -> str:
     for element in elements[1:]:
         if not element.skipped and (element.token in articles or element.parent in chosen):
             chosen.add(element)
+    if chosen and all(element.name != "h1" for element in chosen):
+        chosen |= title_before(elements, chosen)
     return (lines(flow, chosen) if chosen else "") or lines(flow, {e for e in elements if not e.skipped})
 
 
+def title_before(elements: list[Element], chosen: set[Element]) -> set[Element]:
+    """The title nearest before the article, and what stands between them, such as a lead."""
+    first = next(k for k, element in enumerate(elements) if element in chosen)
+    titles = [k for k in range(first) if elements[k].name == "h1" and not elements[k].skipped]
+    around, element = set(), elements[first].parent
+    while element:
+        around.add(element)
+        element = element.parent
+    return {e for e in elements[titles[-1]:first] if not e.skipped and e not in around} if titles else set()
+
+
 def lines(flow: list[tuple[Element, str | None]], chosen: set[Element]) -> str:
     blocks, block = [], []
     for element, text in flow:
@@ -215,12 +263,12 @@ def lines(flow: list[tuple[Element, str | None]], chosen: set[Element]) -> str:
     return "\n".join(part for part in clean if part)
 
 
-TOKENS_DDL = "array<struct<token:string,count:int,place:int,inside:bigint>>"
+TOKENS_DDL = "array<struct<token:string,count:int,place:int,article:boolean>>"
 
 
 def _tokens():
     kind = pa.list_(pa.struct([("token", pa.string()), ("count", pa.int32()), ("place", pa.int32()),
-                               ("inside", pa.int64())]))
+                               ("article", pa.bool_())]))
 
     @F.arrow_udf(TOKENS_DDL)
     def tokens(pages: pa.Array) -> pa.Array:
@@ -245,15 +293,13 @@ def host_articles(pages: DataFrame, url_col: str = "url", html_col: str = "html"
     # Equal vectors of (page, count) give equal fingerprints; the order of pages is immaterial.
     tokens = rows.groupBy("host", "t.token").agg(
         F.bit_xor(F.xxhash64("page", "t.count")).alias("vector"), F.count("*").alias("pages"),
-        F.max("t.count").alias("most"), F.sum("t.inside").alias("inside"), F.sum("t.place").alias("place"))
+        F.max("t.count").alias("most"), F.count_if("t.article").alias("holding"), F.sum("t.place").alias("place"))
     once = tokens.where("most = 1")
     classes = once.groupBy("host", "vector").agg(
-        F.max("pages").alias("shared"), F.count("*").alias("size"), F.max("inside").alias("text"))
+        F.max("pages").alias("shared"), F.count("*").alias("size"), F.max("holding").alias("text"))
     largest = classes.groupBy("host").agg(F.max(F.struct("shared", "size", "text", "vector")).alias("best"))
     template = once.join(largest, "host").where(F.col("vector") == F.col("best.vector"))
-    most = F.max("inside").over(Window.partitionBy("host"))  # a template has few elements
-    holding = template.withColumn("most_text", most).where("inside > 0 and inside >= 0.8 * most_text")
-    return holding.groupBy("host").agg(F.max(F.struct("place", "token")).getField("token").alias("article"))
+    return template.where("2 * holding >= pages").groupBy("host").agg(F.min(F.struct("place", "token")).getField("token").alias("article"))
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
