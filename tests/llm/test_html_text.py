@@ -66,3 +66,17 @@ def test_title_and_lead_outside_the_body_element(spark):
             for host, wrap in wraps.items() for n in range(1 if host == "a.com" else 5)]
     got = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
     assert {row.text for row in got} == {"\n".join(["Title", "Lead", *["Long text of the page"] * 40])}
+
+
+def test_odd_pages_leave_the_host_its_articles(spark):
+    around = "<body><header>Site</header><div class=links>Unmarked menu</div>{}<footer>End</footer></body>"
+    text = "Long text of the page " * 20
+    kinds = {"usual": f"<article><p>{text}</article>", "other": f"<div class=story><p>{text}</div>",
+             "two": f"<article><p>{text}</article><article><p>{text}</article>", "none": f"<p>{text}"}
+    counts = {"usual": 30, "other": 10, "two": 1, "none": 1}
+    rows = [(kind, f"{start}{n}", around.format(kinds[kind])) for start in ("http://a.com/", "/no/host/")
+            for kind, count in counts.items() for n in range(count)]
+    got = extract_text(spark.createDataFrame(rows, "kind string, url string, html string")).collect()
+    want = {"usual": text.strip(), "other": text.strip(), "two": f"{text.strip()}\n{text.strip()}",
+            "none": f"Unmarked menu\n{text.strip()}"}
+    assert len(got) == len(rows) and all(row.text == want[row.kind] for row in got)

@@ -1,18 +1,18 @@
 """Main text of web pages, by deducing each host's page template.
 
-Pages of one host come from a template: its tags occur equally often on every
-page.  For each tag of a host, a fingerprint of its counts over all pages stands
-for the vector of its occurrences.  Tags with equal fingerprints that occur once a
-page form a class, and the largest class is the host's template.  Its elements are nested; the
-innermost one that still holds most of the pages' text is the core, and the widest
-one around it that adds text but no menus or the like is the article, whose slots are extracted.  Menus, adverts and other furniture inside or
-outside are told by their tags, classes, ids and roles.
+Pages of one host come from one or several templates, whose elements occur once
+on most pages that have them.  On each page, the innermost element that holds most
+of the text is the core, and the widest one around it that adds text but no menus
+or the like is the article.  Elements that are articles on most of their pages, and
+stand on enough of the host's pages, are the host's articles; a page's text is all
+text in them.  Menus, adverts and other furniture inside or outside are told by
+their tags, classes, ids and roles.
 
 Only counts per host and tag are gathered, never a host's pages, so a host may
 hold any share of them.
 
 Defined results: a null or empty page, or one without text, gives an empty text;
-a page that lacks its host's article element gives all its text but furniture;
+a page that lacks its host's article elements gives all its text but furniture;
 pages without a host in their address count as one host.
 """
 
@@ -23,7 +23,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.url_rules import url_host
@@ -54,6 +54,8 @@ SIBLINGS = {name: set(group.split()) for group in ("li", "dt dd", "td th", "tr",
 SCOPE = set("html body main article section nav aside header footer form fieldset figure blockquote ul ol menu dl table "
             "select".split())
 IN_HEAD = set("title base link meta".split())
+LEAST_SHARE = 0.05  # of a host's pages that an article element is on
+MOST_ARTICLES = 200  # more than can have that share, as few may be nested on a page
 DEEPEST = 512  # as in browsers; deeper elements stand beside each other
 
 
@@ -212,21 +214,17 @@ def article_elements(elements: list[Element]) -> list[Element]:
 
 
 def template_tokens(page: str | None) -> list[dict]:
-    """Per tag of a page: how often it occurs, its place, and whether it may be the article."""
+    """Per tag of a page: how often it occurs, and whether it may be the article; an empty tag stands for the page."""
     elements, _ = parse_page(page or "")
     skip_furniture(elements, frozenset())
-    count, place = Counter(), {}
-    for element in elements[1:]:
-        if not element.skipped and element.name not in INLINE and element.name not in ("p", "li"):
-            count[element.token] += 1
-            place.setdefault(element.token, len(place))
+    count = Counter(e.token for e in elements if not e.skipped and e.name not in INLINE and e.name not in ("p", "li"))
     found = {element.token for element in article_elements(elements)}
-    return [{"token": token, "count": n, "place": place[token], "article": token in found} for token, n in count.items()]
+    return [{"token": token, "count": n, "article": token in found} for token, n in count.items()]
 
 
-def main_text(page: str | None, article: str | None) -> str:
+def main_text(page: str | None, *article: str | None) -> str:
     """Text blocks inside the ``article`` elements (or all, where the page has no text in them), one a line."""
-    articles = frozenset([article] if article else [])
+    articles = frozenset(filter(None, article))
     elements, flow = parse_page(page or "")
     skip_furniture(elements, articles)
     chosen = set()
@@ -263,12 +261,11 @@ def lines(flow: list[tuple[Element, str | None]], chosen: set[Element]) -> str:
     return "\n".join(part for part in clean if part)
 
 
-TOKENS_DDL = "array<struct<token:string,count:int,place:int,article:boolean>>"
+TOKENS_DDL = "array<struct<token:string,count:int,article:boolean>>"
 
 
 def _tokens():
-    kind = pa.list_(pa.struct([("token", pa.string()), ("count", pa.int32()), ("place", pa.int32()),
-                               ("article", pa.bool_())]))
+    kind = pa.list_(pa.struct([("token", pa.string()), ("count", pa.int32()), ("article", pa.bool_())]))
 
     @F.arrow_udf(TOKENS_DDL)
     def tokens(pages: pa.Array) -> pa.Array:
@@ -280,32 +277,31 @@ def _tokens():
 def _extract():
     @F.arrow_udf("string")
     def extract(pages: pa.Array, articles: pa.Array) -> pa.Array:
-        return pa.array(map(main_text, pages.to_pylist(), articles.to_pylist()), pa.string())
+        rows = zip(pages.to_pylist(), articles.to_pylist())
+        return pa.array([main_text(page, *(found or ())) for page, found in rows], pa.string())
 
     return extract
 
 
 def host_articles(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, article): the template element that holds each host's main text."""
+    """(host, articles): the template elements that hold each host's main text."""
     rows = pages.where(F.length(html_col) > 0).select(
-        url_host(F.col(url_col)).alias("host"), F.monotonically_increasing_id().alias("page"),
-        _tokens()(html_col).alias("tokens")).select("host", "page", F.explode("tokens").alias("t"))
-    # Equal vectors of (page, count) give equal fingerprints; the order of pages is immaterial.
+        url_host(F.col(url_col)).alias("host"), F.explode(_tokens()(html_col)).alias("t"))
     tokens = rows.groupBy("host", "t.token").agg(
-        F.bit_xor(F.xxhash64("page", "t.count")).alias("vector"), F.count("*").alias("pages"),
-        F.max("t.count").alias("most"), F.count_if("t.article").alias("holding"), F.sum("t.place").alias("place"))
-    once = tokens.where("most = 1")
-    classes = once.groupBy("host", "vector").agg(
-        F.max("pages").alias("shared"), F.count("*").alias("size"), F.max("holding").alias("text"))
-    largest = classes.groupBy("host").agg(F.max(F.struct("shared", "size", "text", "vector")).alias("best"))
-    template = once.join(largest, "host").where(F.col("vector") == F.col("best.vector"))
-    return template.where("2 * holding >= pages").groupBy("host").agg(F.min(F.struct("place", "token")).getField("token").alias("article"))
+        F.count("*").alias("pages"), F.count_if(F.col("t.count") == 1).alias("once"), F.count_if("t.article").alias("holding"))
+    # The empty tag, on all pages, comes first; each task sends only its first rows of a host.
+    by_pages = Window.partitionBy("host").orderBy(F.desc("pages"), "token")
+    likely = tokens.where("token = '' or 2 * once >= pages and 2 * holding >= pages").withColumn(
+        "place", F.row_number().over(by_pages)).where(F.col("place") <= MOST_ARTICLES)
+    supported = likely.withColumn("all", F.max("pages").over(Window.partitionBy("host"))).where(
+        (F.col("token") != "") & (F.col("pages") >= LEAST_SHARE * F.col("all")))
+    return supported.groupBy("host").agg(F.sort_array(F.collect_list("token")).alias("articles"))
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Add ``text`` and ``n_chars`` to every page (replacing columns of these names)."""
-    articles = host_articles(pages, url_col, html_col).select(F.col("host").alias("its_host"), "article")
+    articles = host_articles(pages, url_col, html_col).select(F.col("host").alias("its_host"), "articles")
     rows = pages.select(F.struct("*").alias("page"), url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    found = rows.join(articles, F.col("host") == F.col("its_host"), "left").withColumn("text", _extract()("html", "article"))
+    found = rows.join(articles, F.col("host") == F.col("its_host"), "left").withColumn("text", _extract()("html", "articles"))
     kept = [F.col("page").getField(name).alias(name) for name in pages.columns if name not in ("text", "n_chars")]
     return found.select(*kept, "text", F.length("text").cast("bigint").alias("n_chars"))
