@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql.functions import spark_partition_id
+
 from tidewater.llm.html_text import extract_text, main_text
 
 FURNITURE = ("<nav><ul><li><a href='/x'>Menu {n}</a></li></ul></nav><!-- <p>no --><div class=\"ad top\">Buy {n}<div>now"
@@ -80,3 +82,19 @@ def test_odd_pages_leave_the_host_its_articles(spark):
     want = {"usual": text.strip(), "other": text.strip(), "two": f"{text.strip()}\n{text.strip()}",
             "none": f"Unmarked menu\n{text.strip()}"}
     assert len(got) == len(rows) and all(row.text == want[row.kind] for row in got)
+
+
+def test_pages_of_one_host_are_dealt_over_tasks(spark):
+    held = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in held}
+    try:
+        for key, value in held.items():
+            spark.conf.set(key, value)
+        rows = [(n, "http://a.com/", f"<article>{n}</article>") for n in range(200)]
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+        got = extract_text(pages).withColumn("task", spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted((row.page_id, row.text) for row in got) == [(n, str(n)) for n in range(200)]
+    assert len({row.task for row in got}) > 1

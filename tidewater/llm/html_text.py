@@ -56,6 +56,7 @@ SCOPE = set("html body main article section nav aside header footer form fieldse
 IN_HEAD = set("title base link meta".split())
 LEAST_SHARE = 0.05  # of a host's pages that an article element is on
 MOST_ARTICLES = 200  # more than can have that share, as few may be nested on a page
+SHARES = 64  # tasks that a host's pages are dealt over
 DEEPEST = 512  # as in browsers; deeper elements stand beside each other
 
 
@@ -300,8 +301,13 @@ def host_articles(pages: DataFrame, url_col: str = "url", html_col: str = "html"
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Add ``text`` and ``n_chars`` to every page (replacing columns of these names)."""
-    articles = host_articles(pages, url_col, html_col).select(F.col("host").alias("its_host"), "articles")
-    rows = pages.select(F.struct("*").alias("page"), url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    found = rows.join(articles, F.col("host") == F.col("its_host"), "left").withColumn("text", _extract()("html", "articles"))
+    # Each host is dealt over SHARES tasks, since one may hold a large part of all pages.
+    articles = host_articles(pages, url_col, html_col).select(
+        F.col("host").alias("its_host"), "articles", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("its_share"))
+    dealt_by = [F.col(name) for name, kind in pages.dtypes if "map<" not in kind and "variant" not in kind]
+    rows = pages.select(F.struct("*").alias("page"), url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"),
+                        F.pmod(F.xxhash64(*dealt_by), F.lit(SHARES)).cast("int").alias("share"))
+    same = (F.col("host") == F.col("its_host")) & (F.col("share") == F.col("its_share"))
+    found = rows.join(articles, same, "left").withColumn("text", _extract()("html", "articles"))
     kept = [F.col("page").getField(name).alias(name) for name in pages.columns if name not in ("text", "n_chars")]
     return found.select(*kept, "text", F.length("text").cast("bigint").alias("n_chars"))
