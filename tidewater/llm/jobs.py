@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.centroids import cluster_vectors
+from tidewater.llm.conversation_tree import branched, shared_beginnings
 from tidewater.llm.decontamination import contamination_report
 from tidewater.llm.exact_duplicates import copy_groups
 from tidewater.llm.html_text import extract_text
@@ -15,6 +17,7 @@ from tidewater.llm.packing import pack_documents
 from tidewater.llm.shared import fold, table
 from tidewater.llm.token_codes import token_file_index, write_token_file
 from tidewater.llm.tokenizing import tokenizer_file
+from tidewater.llm.top_products import top_products
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 from tidewater.llm.url_rules import apply_url_rules
 from tidewater.session import new_work_dir
@@ -88,3 +91,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of shared beginnings of all conversations, each branched off from an earlier one."""
+    return shared_beginnings(branched(table(spark, data_dir, "conversations")))
+
+
+def nearest_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    return top_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all embedding vectors."""
+    return cluster_vectors(table(spark, data_dir, "embeddings"))
