@@ -180,3 +180,22 @@ def test_attribute_event_time_matches_python(spark):
         assert got == [_python_event_time(t) for t in texts], texts
 
     check()
+
+
+def test_number_literals_stay_as_written(spark):
+    # Made-up payloads: numbers in strings, in nested values and next to escapes.
+    texts = {'{"a": 1.50, "b": -0, "c": 1E5, "d": 12}': {"a": "1.50", "b": "-0", "c": "1E5", "d": "12"},
+             '{"a": "x\\"y: 2.50,", "b": ": 1.50, ", "c" : 3.10 }': {"a": 'x"y: 2.50,', "b": ": 1.50, ", "c": "3.10"},
+             '{"a": [1.5, {"b": 2}], "c": 7.0, "d": null, "e": true}': {"a": '[1.5,{"b":2}]', "c": "7.0", "d": None, "e": "true"},
+             '{"a": ' + '"' + 'long \\n' * 5000 + '", "b": 0.10}': {"a": "long \n" * 5000, "b": "0.10"},
+             '{"a": 01.50}': None, '{"a": 1.}': None, '{1.5: 2}': None, '1.50': None, '[1.50]': None}
+    df = spark.createDataFrame([(i, text.encode()) for i, text in enumerate(texts)], "i int, value binary")
+    got = {r["i"]: r["fields"] for r in parse_messages(df, ["a"]).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
+def test_each_message_is_parsed_once(spark, data_root):
+    from tidewater.plans import topics
+    for job in (topics.vote_type_counts_per_post, topics.post_counts_per_creation_date, topics.unify_message_records):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == plan.count("Relation ["), job.__name__

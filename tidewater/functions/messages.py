@@ -26,6 +26,18 @@ STRICT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
 STRICT_FRACTION_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}$"
 
+# The JSON parser rewrites numbers with a fraction, an exponent or a minus zero (1.50
+# becomes 1.5).  Such numbers are quoted first: each match goes on where the last one ended,
+# steps over whole strings and nested values, and ends with a number field of the object.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_INSIDE = r'[^"{}\[\]]'
+_NESTED = rf"(?:{_INSIDE}|{_STRING})*+"
+for _ in range(3):
+    _NESTED = rf"(?:{_INSIDE}|{_STRING}|[{{\[]{_NESTED}[}}\]])*+"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+NUMBER_FIELDS = (rf'\G((?:^\s*+\{{)?(?:[^"{{}}\[\]0-9-]|{_STRING}|[{{\[]{_NESTED}[}}\]])*+)({_NUMBER})(?=\s*+[,}}])')
+REWRITTEN_NUMBER = r'"\s*+:\s*+-?(?:[0-9]++[.eE]|(?<=-)0)'
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -46,16 +58,24 @@ def _strict_json(text, kind: str) -> Column:
                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
-def payload_fields(text) -> Column:
-    """A JSON object text as a map of field texts; null for anything but one object.
+def _quoted_numbers(text) -> Column:
+    """JSON text in which numbers that the parser would rewrite are strings of their literals."""
+    text = _col(text)
+    return F.when(text.rlike(REWRITTEN_NUMBER), F.regexp_replace(text, NUMBER_FIELDS, '$1"$2"')).otherwise(text)
+
+
+def with_fields(df: DataFrame, text: str, name: str = "fields") -> DataFrame:
+    """Add a JSON object text's fields as a map of texts; null for anything but one object.
 
     One parse gives validity (a non-null map), key presence (an absent key is
     not in the map, a JSON null is a key with a null value) and every field's
     text: a JSON string's characters or a number's literal; nested values
-    come back as JSON text.
+    come back as JSON text.  The parse is a generator's input, since the
+    optimizer would copy a plain expression into every use of the fields.
     """
-    objects = _strict_json(text, "array<map<string,string>>")
-    return F.when(F.size(objects) == 1, objects[0])
+    objects = _strict_json(_quoted_numbers(text), "array<map<string,string>>")
+    parsed = df.select("*", F.inline(F.array(F.struct(objects.alias("_objects")))))
+    return parsed.withColumn(name, F.when(F.size("_objects") == 1, F.col("_objects")[0])).drop("_objects")
 
 
 def rejection_reason(text, fields) -> Column:
@@ -76,22 +96,18 @@ def parse_messages(df: DataFrame, fields: list[str], value: str = "value",
     null, or the message is invalid.  ``has_key`` tells an absent key from a
     JSON null.  With ``strict=True`` the first invalid message fails the job.
     """
-    staged = df.withColumn("payload", decode_utf8(value))
-    staged = staged.withColumn("fields", payload_fields("payload"))
+    staged = with_fields(df.withColumn("payload", decode_utf8(value)), "payload")
     staged = staged.withColumn("error", rejection_reason("payload", "fields"))
     if strict:
-        staged = staged.withColumn(
-            "error",
-            F.when(F.col("error").isNotNull(),
-                   F.raise_error(F.concat(F.lit("invalid message: "), F.col("error"))))
-             .otherwise(F.col("error")))
+        failure = F.raise_error(F.concat(F.lit("invalid message: "), F.col("error")))
+        staged = staged.withColumn("fields", F.when(F.col("error").isNull(), F.col("fields")).otherwise(failure))
     others = [c for c in staged.columns if c not in fields]
     return staged.select(*others, *[F.col("fields")[f].alias(f) for f in fields])
 
 
 def valid_messages(parsed: DataFrame) -> DataFrame:
     """Rows of ``parse_messages`` output whose payload is one JSON object."""
-    return parsed.where(F.col("error").isNull())
+    return parsed.where(F.col("fields").isNotNull())
 
 
 def has_key(name: str, fields: str = "fields") -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.messages import has_key, payload_fields
+from tidewater.functions.messages import has_key, with_fields
 from tidewater.operators.windows import windowed_count
 from tidewater.plans.common import load
 from tidewater.session import new_work_dir
@@ -29,7 +29,7 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     A line is valid when it is one JSON object, surrounding white space
     (a trailing CR included) allowed; ``\\u`` escapes decode to characters.
     """
-    staged = lines.withColumn("fields", payload_fields(line))
+    staged = with_fields(lines, line)
     staged = staged.withColumn("valid", F.col("fields").isNotNull())
     return staged.select(*staged.columns, *[F.col("fields")[f].alias(f) for f in EXPORT_FIELDS])
 

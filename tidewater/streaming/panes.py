@@ -11,14 +11,16 @@ Every pane carries the whole count so far.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidewater.functions.messages import has_key, parse_messages, valid_messages
 from tidewater.operators.windows import seconds
 from tidewater.schemas import POST_FIELDS
-from tidewater.streaming.sinks import cluster_by_partition, table_exists
+from tidewater.streaming.jobs import every, hourly_post_counts_frame, start_query
+from tidewater.streaming.sinks import batch_partition_writer, read_table
 
 PANE_SCHEMA = ("window_start timestamp, window_end timestamp, creation_date string, "
                "pane_index int, timing string, is_final boolean, post_count bigint")
@@ -68,126 +70,36 @@ def start_post_count_panes(posts: DataFrame, path: str, checkpoint: str,
                            trigger: dict | None = None, lateness: int = 10,
                            state_partitions: int | None = None):
     """Append numbered panes to ``path`` (file sink, exactly once); early every 15 s."""
-    from tidewater.streaming.jobs import every, start_query
     return start_query(post_count_panes(posts, lateness), checkpoint, trigger or every(15),
                        "append", path=path, state_partitions=state_partitions)
 
 
-# ------------------------------------------------------------------------
-# Numbered panes without Python: an update-mode count plus a numbering sink.
-#
-# The stream keeps one count per (window, key) -- Spark's own state -- and
-# emits changed counts each micro-batch.  The sink numbers them: the panes
-# written so far are the numbering state, read back for the windows that
-# can still be open.  The sink also tracks the watermark (the largest event
-# time seen, minus the lateness) and closes a window, with an ON_TIME pane,
-# once the watermark reaches its end.  Batch n's panes go to the partition
-# batch_id=n and its clock row to clock/batch_id=n, both computed only from
-# earlier batches, so a retried batch rewrites the same rows.
+# The same panes without Python: one count in two output modes.
 
-PANE_COLUMNS = ["window_start", "window_end", "creation_date", "pane_index", "timing",
-                "is_final", "post_count"]
+PANE_COLUMNS = ["window_start", "window_end", "creation_date", "pane_index", "timing", "is_final", "post_count"]
 
 
-def counts_with_last_seen(posts: DataFrame, lateness: int = 10) -> DataFrame:
-    """Update-mode counts per hour window and creation_date, with the latest event time."""
-    parsed = valid_messages(parse_messages(posts, POST_FIELDS)).where(has_key("creation_date"))
-    marked = parsed.withWatermark("publish_time", seconds(lateness))
-    win = F.window("publish_time", "3600 seconds")
-    return (marked.groupBy(win.alias("window"), "creation_date")
-            .agg(F.count(F.lit(1)).alias("post_count"), F.max("publish_time").alias("last_seen"))
-            .select(F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), "creation_date", "post_count",
-                    "last_seen"))
-
-
-def _read_or_none(spark, path):
-    return spark.read.parquet(path) if table_exists(spark, path) else None
-
-
-def pane_numbering_writer(path: str, lateness: int, window_seconds: int = 3600):
-    """``foreachBatch`` function turning changed counts into numbered panes under ``path``."""
-    keys = ["window_start", "creation_date"]
-
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        batch_df.persist()
-        try:
-            seen_here = batch_df.agg(F.max("last_seen")).first()[0]
-            clock = _read_or_none(spark, f"{path}/clock")
-            prev_max = None
-            if clock is not None:
-                prev_max = clock.where(F.col("batch_id") < batch_id).agg(F.max("max_seen")).first()[0]
-            max_seen = max([t for t in (prev_max, seen_here) if t is not None], default=None)
-            spark.createDataFrame([(max_seen,)], "max_seen timestamp").write.mode("overwrite") \
-                .parquet(f"{path}/clock/batch_id={batch_id}")
-
-            prior = _read_or_none(spark, f"{path}/panes")
-            latest = None
-            if prior is not None:
-                prior = prior.where(F.col("batch_id") < batch_id)
-                if prev_max is not None:
-                    # Only windows the previous watermark had not yet passed can change.
-                    bound = int(prev_max.timestamp()) - lateness - window_seconds
-                    prior = prior.where(F.col("window_id") >= bound)
-                latest = (prior.groupBy(*keys)
-                          .agg(F.max_by(F.struct(*[c for c in PANE_COLUMNS if c not in keys]),
-                                        F.col("pane_index")).alias("p"))
-                          .select(*keys, "p.*"))
-
-            changed = batch_df.select("window_start", "window_end", "creation_date", "post_count")
-            if latest is not None:
-                before = latest.select(*[F.col(k).alias(f"_b_{k}") for k in keys],
-                                       F.col("pane_index").alias("_b_index"),
-                                       F.col("is_final").alias("_b_final"))
-                joined = changed.join(before, (changed.window_start == before._b_window_start)
-                                      & changed.creation_date.eqNullSafe(before._b_creation_date),
-                                      "left")
-                index = F.coalesce(F.col("_b_index") + 1, F.lit(0))
-                late = F.coalesce(F.col("_b_final"), F.lit(False))
-            else:
-                joined, index, late = changed, F.lit(0), F.lit(False)
-            early = joined.select(
-                "window_start", "window_end", "creation_date", index.cast("int").alias("pane_index"),
-                F.when(late, F.lit("LATE")).otherwise(F.lit("EARLY")).alias("timing"),
-                late.alias("is_final"), "post_count")
-
-            panes = early
-            if max_seen is not None:
-                watermark = F.lit(max_seen) - F.make_dt_interval(secs=F.lit(lateness))
-                still_open = early.where(~F.col("is_final"))
-                if latest is not None:
-                    untouched = latest.where(~F.col("is_final")).join(
-                        changed.select(*[F.col(k).alias(f"_c_{k}") for k in keys]),
-                        (latest.window_start == F.col("_c_window_start"))
-                        & latest.creation_date.eqNullSafe(F.col("_c_creation_date")), "left_anti")
-                    still_open = still_open.unionByName(untouched.select(*PANE_COLUMNS))
-                closing = still_open.where(F.col("window_end") <= watermark).select(
-                    "window_start", "window_end", "creation_date",
-                    (F.col("pane_index") + 1).cast("int").alias("pane_index"),
-                    F.lit("ON_TIME").alias("timing"), F.lit(True).alias("is_final"), "post_count")
-                panes = early.unionByName(closing)
-            # Few files per touched window, more for a busy one.
-            with_id = panes.withColumn("window_id", F.unix_seconds("window_start"))
-            (cluster_by_partition(with_id, "window_id", ["creation_date", "pane_index"])
-             .write.mode("overwrite").partitionBy("window_id")
-             .parquet(f"{path}/panes/batch_id={batch_id}"))
-        finally:
-            batch_df.unpersist()
-    return write
-
-
-def start_numbered_panes(posts: DataFrame, path: str, checkpoint: str,
-                         trigger: dict | None = None, lateness: int = 10,
-                         state_partitions: int | None = None):
-    """Numbered EARLY / ON_TIME panes of hourly post counts, all in the JVM."""
-    from tidewater.streaming.jobs import every, start_query
-    return start_query(counts_with_last_seen(posts, lateness), checkpoint,
-                       trigger or every(15), "update",
-                       foreach_batch=pane_numbering_writer(path, lateness),
-                       state_partitions=state_partitions)
-
-
-def read_panes(spark, path: str) -> DataFrame:
-    """All panes written under ``path``."""
-    return spark.read.parquet(f"{path}/panes").select(*PANE_COLUMNS)
+def start_panes(posts: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, lateness: int = 10,
+                state_partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Write early and closing hourly post counts below ``path``, for ``read_panes`` to number.
+
+    Update mode gives the early results: each count that a micro-batch changed.
+    Append mode gives the closing ones, when Spark's watermark passes the window's end.
+    """
+    counts = hourly_post_counts_frame(posts, lateness)
+    return tuple(
+        start_query(counts, f"{checkpoint}/{name}", trigger or every(15), mode, table=f"{path}/{name}",
+                    foreach_batch=batch_partition_writer(f"{path}/{name}"), state_partitions=state_partitions)
+        for name, mode in (("early", "update"), ("closing", "append")))
+
+
+def read_panes(spark: SparkSession, path: str) -> DataFrame:
+    """All panes: those of a window and creation_date are numbered in the order they were written, the closing one last."""
+    early, closing = read_table(spark, f"{path}/early"), read_table(spark, f"{path}/closing")
+    early = early.select(*[c for c in early.columns if c != "batch_id"],
+                         (F.col("batch_id") if "batch_id" in early.columns else F.lit(0)).alias("written"),
+                         F.lit("EARLY").alias("timing"), F.lit(False).alias("is_final"))
+    closing = closing.drop("batch_id").select("*", F.lit(None).cast("int").alias("written"), F.lit("ON_TIME").alias("timing"),
+                                              F.lit(True).alias("is_final"))
+    order = Window.partitionBy("window_start", "creation_date").orderBy(F.asc_nulls_last("written"))
+    return early.unionByName(closing).withColumn("pane_index", F.row_number().over(order) - 1).select(*PANE_COLUMNS)
