@@ -4,8 +4,10 @@ import hashlib
 import random
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidewater.llm import subtree_totals as subtrees
 from tidewater.llm.conversation_tree import branched, shared_beginnings
 from tidewater.llm.subtree_totals import subtree_totals
 
@@ -62,9 +64,11 @@ def test_no_conversations_give_no_nodes(spark):
     assert shared_beginnings(branched(spark.createDataFrame([], DDL))).count() == 0
 
 
-def test_totals_of_a_deep_and_a_wide_tree(spark):
+@pytest.mark.parametrize("few", [0, 500])
+def test_totals_of_a_deep_and_a_wide_tree(spark, monkeypatch, few):
+    monkeypatch.setattr(subtrees, "FEW", few)
     rng = random.Random(6)
-    parents = [None] + [k - 1 if k < 300 else rng.choice([0, k - 1, rng.randrange(k)]) for k in range(1, 900)]
+    parents = [None] + [k - 1 if k < 60 else rng.choice([0, k - 1, rng.randrange(k)]) for k in range(1, 900)]
     depth, below, child = [0] * 900, [1] * 900, [0] * 900
     for k in range(1, 900):
         depth[k] = depth[parents[k]] + 1

@@ -8,16 +8,23 @@ grows with the logarithm of the depth and size, and every round is a few joins o
 node numbers.  Then the rounds are undone in reverse: a node that was taken out
 gets its own sum and the total of the child it had then.
 
+Once a few thousand nodes are left, one task adds them up.
+
 A node may have any number of children: they are only ever counted and added up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.shared import staged
 
+FEW = 10_000  # nodes that one task adds up, less than a megabyte
+
 
 def contract(tree: DataFrame, sums: list[str], bit: int) -> tuple[DataFrame, DataFrame]:
     """One round: the tree that is left, and the chain nodes that were taken out."""
@@ -50,6 +57,19 @@ def contract(tree: DataFrame, sums: list[str], bit: int) -> tuple[DataFrame, Dat
     return staged(left, "tree"), removed
 
 
+def _few_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, *sums) from (depth, parent, node, *sums) of all nodes, deepest first."""
+    table = pa.Table.from_batches(batches)
+    if len(table):
+        _, parents, nodes, *columns = (column.to_pylist() for column in table.columns)
+        place = {node: k for k, node in enumerate(nodes)}
+        for k, parent in enumerate(parents):
+            if parent is not None:
+                for column in columns:
+                    column[place[parent]] += column[k]
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), *map(pa.array, columns)], table.column_names[2:])
+
+
 def subtree_totals(tree: DataFrame, sums: list[str]) -> DataFrame:
     """(node, *sums) of every node, with its whole subtree added up.
 
@@ -59,11 +79,12 @@ def subtree_totals(tree: DataFrame, sums: list[str]) -> DataFrame:
     """
     bits = int(tree.agg(F.max("depth")).first()[0] or 1).bit_length()
     rounds, number = [], 0
-    while not tree.where("parent is not null").isEmpty():
+    while tree.where("parent is not null").count() > FEW:
         left, removed = contract(tree, sums, number % bits)
         rounds.append((tree, removed))
         tree, number = left, number + 1
-    known = tree.select("node", *sums)
+    deepest_first = tree.select("depth", "parent", "node", *sums).coalesce(1).sortWithinPartitions(F.desc("depth"))
+    known = deepest_first.mapInArrow(_few_totals, "node bigint, " + ", ".join(f"{s} bigint" for s in sums))
     for before, removed in reversed(rounds):
         leaves = before.where("parent is not null and kids = 0").select("node", *sums)
         taken = removed.select(F.col("node").alias("above"), F.col("child").alias("node"), *[F.col(s).alias(f"own_{s}") for s in sums])
