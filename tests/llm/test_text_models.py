@@ -73,3 +73,12 @@ def test_models_without_examples(spark, odd):
     assert SeverityModel.fit([]).above("anything")[0] < 0.5
     assert LineField.fit([]).scores(["a", None]).tolist() == [0.5, 0.5]
     assert {row.lang_pred for row in identify_languages(odd, ByteNetwork.fit([])).collect()} == {"und"}
+
+
+def test_texts_of_very_many_lines_are_learned_and_scored():
+    from tidewater.llm.line_quality import LineField
+    # Made-up texts: one label goes to sentences, the other to single marks.
+    good, bad = "A line that reads like a sentence.\n", "###\n"
+    field = LineField.fit([(good * k, 1) for k in range(1, 30)] + [(bad * k, 0) for k in range(1, 30)] + [(good * 9000, 1)])
+    scores = field.scores([good * 20_000, bad * 20_000, good, bad, None])
+    assert scores[0] > 0.5 > scores[1] and scores[2] > 0.5 > scores[3]

@@ -121,3 +121,20 @@ def test_running_text_gives_the_same_ids():
         found = encoder(tokenizer_file(name))
         want = [e.ids for e in found.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
         assert [ids.tolist() for ids in found.stream(texts)] == want
+
+
+def test_words_encoded_together_have_the_tokenizer_s_ids(monkeypatch):
+    import os
+    import random
+    from tokenizers import Tokenizer
+    from tidewater.llm import tokenizing
+    monkeypatch.setattr(tokenizing, "KEPT_PIECES", 10)
+    rng = random.Random(3)
+    parts = ["don't", "İstanbul", "été", "été", "a'b", "x,y", "(so)", "7up", "naïve!?", "ſ", "ŉ", "straße.", "a_b", "'s", "ǅ,", "日本", "ก็", "end</w>"]
+    texts = [" ".join(rng.choice(parts) + rng.choice(["", ",", "'s", "é", "."]) for _ in range(300)) for _ in range(40)]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        coder, plain = tokenizing.CachedEncoder(path), Tokenizer.from_file(path)
+        for text in texts:
+            assert coder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+            coder.trim()

@@ -13,6 +13,7 @@ lines of a text count, however long it is; without examples every score is 0.5.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from operator import eq
 
 import numpy as np
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.shared import Adam, labelled_texts, sigmoid
 
 SAMPLE_ROWS = 3000  # labelled texts to learn from
+LEARNED_LINES = 2000  # in one part of a long text
+PADDED_LINES = 200_000  # in texts that are handled together
 _PLAIN = str.maketrans("", "", "!#$%&*+/<=>@[]^_{|}~\\")
 
 
@@ -44,6 +47,17 @@ def document_lines(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.hstack([np.ones((len(own), 1)), own, before, after]), np.array([len(line) for line in lines], float)
 
 
+def padded_groups(items: list, sizes: list[int], most: int) -> Iterator[list]:
+    """Runs of ``items``, whose ``sizes`` ascend, that have few enough places when padded to the longest one."""
+    start = 0
+    while start < len(items):
+        end = start + 1
+        while end < len(items) and end - start < most and (end - start + 1) * sizes[end] <= PADDED_LINES:
+            end += 1
+        yield items[start:end]
+        start = end
+
+
 class LineField:
     """Binary chain: ``weights`` score good against bad, ``stay`` equal neighbours."""
 
@@ -75,14 +89,16 @@ class LineField:
     def fit(cls, rows: list[tuple[str, int]]) -> LineField:
         """Learn from (text, quality 0 or 1) pairs."""
         found = [(*document_lines(text), label) for text, label in rows]
-        found = sorted((row for row in found if len(row[1])), key=lambda row: len(row[1]))
+        # A long text is learned in parts, each with the text's label.
+        found = [(features[k:k + LEARNED_LINES], lengths[k:k + LEARNED_LINES], label)
+                 for features, lengths, label in found for k in range(0, len(lengths), LEARNED_LINES)]
+        found.sort(key=lambda row: len(row[1]))
         prior = float(np.mean([label for _, label in rows])) if rows else 0.5
         weights, stay = np.zeros(19), np.zeros(1)
         if len({label for *_, label in found}) < 2:
             return cls(weights, 0.0, (0.0, math.log((prior + 1e-3) / (1 - prior + 1e-3))), prior)
         batches = []
-        for start in range(0, len(found), 250):
-            group = found[start:start + 250]
+        for group in padded_groups(found, [len(lengths) for _, lengths, _ in found], 250):
             size = np.array([len(lengths) for _, lengths, _ in group])
             x = np.zeros((len(group), size.max(), 19))
             for row, (features, *_) in enumerate(group):
@@ -118,8 +134,7 @@ class LineField:
         found = [document_lines(text) for text in texts]
         out = np.full(len(texts), self.prior)
         order = sorted((k for k in range(len(texts)) if len(found[k][1])), key=lambda k: len(found[k][1]))
-        for start in range(0, len(order), 64):
-            group = order[start:start + 64]
+        for group in padded_groups(order, [len(found[k][1]) for k in order], 64):
             size = np.array([len(found[k][1]) for k in group])
             score, length = np.zeros((len(group), size.max())), np.zeros((len(group), size.max()))
             for row, k in enumerate(group):

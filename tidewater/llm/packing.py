@@ -123,10 +123,10 @@ def _pieces(path: str, capacity: int, end_id: int, keep_ids: bool):
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).stream
+        coder = encoder(path)
         for batch in batches:
             rows, kept = [], []
-            for doc, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+            for doc, ids in zip(batch.column(0).to_pylist(), coder.stream(batch.column(1).to_pylist())):
                 ids = np.append(ids, end_id).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]
@@ -138,6 +138,7 @@ def _pieces(path: str, capacity: int, end_id: int, keep_ids: bool):
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     columns + [pa.array(kept, pa.list_(pa.int64()))] * keep_ids, names)
+        coder.trim()
 
     return run
 

@@ -59,8 +59,9 @@ def contract(tree: DataFrame, sums: list[str], bit: int) -> tuple[DataFrame, Dat
 
 def _few_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, *sums) from (depth, parent, node, *sums) of all nodes, deepest first."""
-    table = pa.Table.from_batches(batches)
-    if len(table):
+    batches = list(batches)
+    if batches:
+        table = pa.Table.from_batches(batches)
         _, parents, nodes, *columns = (column.to_pylist() for column in table.columns)
         place = {node: k for k, node in enumerate(nodes)}
         for k, parent in enumerate(parents):

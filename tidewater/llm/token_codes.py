@@ -84,7 +84,7 @@ def token_at(levels: list[dict[str, bytes]], place: int) -> int:
 
 def _segments(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(path).stream, TaskContext.get().partitionId()
+        coder, part = encoder(path), TaskContext.get().partitionId()
         docs, ends, parts, size, first, number = [], [], [], 0, 0, 0
 
         def segment() -> pa.RecordBatch:
@@ -93,7 +93,7 @@ def _segments(path: str, end_id: int):
             return pa.RecordBatch.from_pylist([row], SEGMENT)
 
         for batch in batches:
-            for doc, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+            for doc, ids in zip(batch.column(0).to_pylist(), coder.stream(batch.column(1).to_pylist())):
                 parts += [ids, np.array([end_id], np.uint32)]
                 size += len(parts[-2]) + 1
                 docs.append(doc)
@@ -102,6 +102,7 @@ def _segments(path: str, end_id: int):
                     yield segment()
                     first, number = first + size, number + 1
                     docs, ends, parts, size = [], [], [], 0
+        coder.trim()
         if docs:
             yield segment()
 

@@ -20,8 +20,11 @@ from tokenizers import Tokenizer
 # White space as tokenizers' patterns see it (the Unicode property).
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECE = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
-CACHED_PIECES = 1_000_000  # about 200 MB
-JOINED_PIECES = 2000
+CACHED_PIECES = 400_000  # about 150 MB
+KEPT_PIECES = 100_000  # between tasks, since workers are used again
+JOINED_PIECES = 128
+# A space, letters, and perhaps ASCII marks but the apostrophe, which starts endings such as 's.
+_WORD = re.compile(r" [^\W\d_]+([!-&(-/:-@\[-`{-~]*)")
 
 
 class CachedEncoder:
@@ -37,7 +40,14 @@ class CachedEncoder:
         # Ids that hold a leading space (byte-level vocabularies write it as \u0120).
         self.spaced = np.zeros(largest + 1, bool)
         self.spaced[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
-        self.keeps_spaces = self.spaced[self.tokenizer.encode(" a b", add_special_tokens=False).ids].sum() == 2
+        self.keeps_spaces = self.cuts(self.spaced) == 2
+        # Ids that end a word, in vocabularies that drop spaces.
+        self.ending = np.zeros(largest + 1, bool)
+        self.ending[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks_ends = self.cuts(self.ending) == 2
+
+    def cuts(self, marked: np.ndarray) -> int:
+        return int(marked[self.tokenizer.encode(" a b", add_special_tokens=False).ids].sum())
 
     def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """Unsigned ids of each text; null gives none."""
@@ -51,6 +61,9 @@ class CachedEncoder:
             words = [piece for piece in new if piece[0] == " " and len(piece) > 1 and not piece[1].isspace()]
             self.learn_joined(words)
             new.difference_update(words)
+        elif self.marks_ends:
+            self.learn_words(new)
+            new.difference_update(self.known)
         new = list(new)
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             ids = found.ids
@@ -70,6 +83,29 @@ class CachedEncoder:
             packed = ids.tobytes()
             self.known.update(zip(group, map(packed.__getitem__, map(slice, places, places[1:])), strict=True))
 
+    def learn_words(self, pieces: set[str]) -> None:
+        """Cache the ids of pieces with one leading space, letters and perhaps marks, encoded as a running text.
+
+        Letters are one word and marks another, so the ids that end words tell where the next
+        piece begins.  Where the tokenizer splits a word further (some letters have no single
+        lower-case form), there are more ends than words, and the group is left out.
+        """
+        found = [(piece, 2 if match[1] else 1) for piece in pieces if (match := _WORD.fullmatch(piece))]
+        groups = [found[i:i + JOINED_PIECES] for i in range(0, len(found), JOINED_PIECES)]
+        texts = ["".join(piece for piece, _ in group) for group in groups]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoded.ids, self.kind)
+            ends = np.flatnonzero(self.ending[ids]) + 1
+            last = np.cumsum([words for _, words in group])
+            if len(ends) == last[-1]:
+                places, packed = (ends[last - 1] * self.kind.itemsize).tolist(), ids.tobytes()
+                self.known.update(zip((piece for piece, _ in group), map(packed.__getitem__, map(slice, [0, *places], places))))
+
+    def trim(self) -> None:
+        """Forget all but the pieces that came first, which come most."""
+        if len(self.known) > KEPT_PIECES:
+            self.known = dict(itertools.islice(self.known.items(), KEPT_PIECES))
+
     def stream(self, texts: list[str | None], group: int = 256) -> Iterator[np.ndarray]:
         """Ids of many texts in order, a group of texts at a time."""
         for start in range(0, len(texts), group):
