@@ -131,7 +131,9 @@ def test_words_encoded_together_have_the_tokenizer_s_ids(monkeypatch):
     monkeypatch.setattr(tokenizing, "KEPT_PIECES", 10)
     rng = random.Random(3)
     parts = ["don't", "İstanbul", "été", "été", "a'b", "x,y", "(so)", "7up", "naïve!?", "ſ", "ŉ", "straße.", "a_b", "'s", "ǅ,", "日本", "ก็", "end</w>"]
-    texts = [" ".join(rng.choice(parts) + rng.choice(["", ",", "'s", "é", "."]) for _ in range(300)) for _ in range(40)]
+    gaps = [" "] * 20 + ["  ", "\n", "\t ", "\xa0", "\x85", "\u2028", "\u3000", " \u0301", "\x1c"]
+    texts = ["".join(rng.choice(parts) + rng.choice(["", ",", "'s", "é", "."]) + rng.choice(gaps[:20 + 10 * (k % 2)])
+                     for _ in range(300)) for k in range(40)]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         path = os.path.join(os.environ["TOKENIZER_DIR"], name)
         coder, plain = tokenizing.CachedEncoder(path), Tokenizer.from_file(path)

@@ -23,8 +23,8 @@ _PIECE = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
 CACHED_PIECES = 400_000  # about 150 MB
 KEPT_PIECES = 100_000  # between tasks, since workers are used again
 JOINED_PIECES = 128
-# A space, letters, and perhaps ASCII marks but the apostrophe, which starts endings such as 's.
-_WORD = re.compile(r" [^\W\d_]+([!-&(-/:-@\[-`{-~]*)")
+# Letters, and perhaps ASCII marks but the apostrophe, which starts endings such as 's.
+_WORD = re.compile(r"[^\W\d_]+([!-&(-/:-@\[-`{-~]*)")
 
 
 class CachedEncoder:
@@ -49,9 +49,16 @@ class CachedEncoder:
     def cuts(self, marked: np.ndarray) -> int:
         return int(marked[self.tokenizer.encode(" a b", add_special_tokens=False).ids].sum())
 
+    def pieces(self, text: str) -> list[str]:
+        """Parts of a text that are encoded alone: words, with the white space before them where it counts."""
+        # Python also splits at these four, which are no white space to tokenizers.
+        if self.marks_ends and not any(mark in text for mark in "\x1c\x1d\x1e\x1f"):
+            return text.split()
+        return _PIECE.findall(text)
+
     def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """Unsigned ids of each text; null gives none."""
-        split = [_PIECE.findall(text or "") for text in texts]
+        split = [self.pieces(text or "") for text in texts]
         new = set().union(*split).difference(self.known)
         if new and len(self.known) + len(new) > CACHED_PIECES:
             # What came first is what comes most.
@@ -84,7 +91,7 @@ class CachedEncoder:
             self.known.update(zip(group, map(packed.__getitem__, map(slice, places, places[1:])), strict=True))
 
     def learn_words(self, pieces: set[str]) -> None:
-        """Cache the ids of pieces with one leading space, letters and perhaps marks, encoded as a running text.
+        """Cache the ids of pieces of letters and perhaps marks, encoded as a running text.
 
         Letters are one word and marks another, so the ids that end words tell where the next
         piece begins.  Where the tokenizer splits a word further (some letters have no single
@@ -92,7 +99,7 @@ class CachedEncoder:
         """
         found = [(piece, 2 if match[1] else 1) for piece in pieces if (match := _WORD.fullmatch(piece))]
         groups = [found[i:i + JOINED_PIECES] for i in range(0, len(found), JOINED_PIECES)]
-        texts = ["".join(piece for piece, _ in group) for group in groups]
+        texts = [" ".join(piece for piece, _ in group) for group in groups]
         for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(encoded.ids, self.kind)
             ends = np.flatnonzero(self.ending[ids]) + 1
