@@ -8,7 +8,7 @@ from tidewater.__main__ import jobs, main
 def test_every_job_is_listed():
     found = jobs()
     for name in ("tag_cardinality_batch", "vote_breakdown", "comment_sentiment_labels",
-                 "creation_date_histogram", "late_messages_dropped", "custom_window_aggregate"):
+                 "parse_export_lines", "late_messages_dropped", "custom_window_aggregate"):
         assert name in found
 
 

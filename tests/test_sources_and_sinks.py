@@ -105,26 +105,26 @@ def test_numbered_lines_round_trip(spark, scratch):
     assert parsed[("posts-00000-000.jsonl", 5)]["creation_date"] == "2023"
 
 
-def test_histogram_of_files_equals_histogram_of_table(spark, data_root, scratch):
+def test_bad_lines_of_a_split_file_keep_their_numbers(spark, scratch):
     import os
-    from tidewater.plans.exports import creation_date_histogram, creation_date_histogram_of_files
-    data_dir = os.path.join(data_root, "sf0.001")
-    lines = spark.read.parquet(os.path.join(data_dir, "export_lines.parquet"))
+    from tidewater.plans.exports import histogram_of_files
     local = scratch.replace("file:", "")
-    os.makedirs(local, exist_ok=True)
-    for name, rows in _group_lines(lines.collect()).items():
-        with open(os.path.join(local, name), "w", newline="") as f:
-            f.write("\n".join(rows) + "\n")
-    a = {tuple(r) for r in creation_date_histogram(spark, data_dir).collect()}
-    b = {tuple(r) for r in creation_date_histogram_of_files(spark, scratch).collect()}
-    assert a == b
-
-
-def _group_lines(rows):
-    files = {}
-    for r in sorted(rows, key=lambda r: (r["file_name"], r["line_no"])):
-        files.setdefault(r["file_name"], []).append(r["line"])
-    return files
+    os.makedirs(f"{local}/in")
+    # Made-up export lines: every 97th is cut off, and every 101st lacks the date.
+    lines = ['{"id": "1", "creat' if k % 97 == 0 else '{"id": "2"}' if k % 101 == 0 else
+             f'{{"creation_date": "2023-07-{k % 9}"}}' for k in range(1, 4001)]
+    for name in ("a.jsonl", "b.jsonl"):
+        with open(f"{local}/in/{name}", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)  # some ten tasks a file
+    try:
+        found = {r["creation_date"]: r["record_count"] for r in histogram_of_files(spark, f"{scratch}/in", f"{scratch}/bad").collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == {f"2023-07-{d}": 2 * sum(f'7-{d}"' in line for line in lines) for d in range(9)}
+    bad = sorted((r["file_name"], r["line_no"], r["reason"]) for r in spark.read.parquet(f"{scratch}/bad").collect())
+    assert bad == [(name, k, "malformed" if k % 97 == 0 else "missing_creation_date")
+                   for name in ("a.jsonl", "b.jsonl") for k in range(1, 4001) if k % 97 == 0 or k % 101 == 0]
 
 
 def test_kafka_records_become_envelopes(spark):

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.udfs import CombineFn, combine_rows, flat_map_rows, map_rows
 from tidewater.plans.custom import tag_stats_per_window
-from tidewater.plans.lateness import arrival_watermarks, late_messages
+from tidewater.functions.messages import has_key, parse_messages
+from tidewater.operators.quantiles import values_at_ranks
+from tidewater.plans.lateness import late_messages
 from tidewater.schemas import ENVELOPE
 from tidewater.sources.topics import read_topic, read_topic_stream
 
@@ -80,38 +82,27 @@ def test_custom_aggregate_stream_equals_table(spark, scratch):
     assert {tuple(r) for r in latest.values()} == table
 
 
-def test_arrival_watermarks_match_a_loop(spark, scratch):
-    t0 = dt.datetime(2023, 7, 3)
-    rng = random.Random(5)
-    times = [t0 + dt.timedelta(seconds=i * 30 + (-rng.randrange(3000) if rng.random() < 0.1 else 0))
-             for i in range(400)]
-    rows = [(i, t, None, b"{}") for i, t in enumerate(times)]
-    folder = f"{scratch}/topic"
-    spark.createDataFrame(rows, ENVELOPE).repartition(1).write.parquet(folder)
-    topic = spark.read.parquet(folder).select("message_id", "publish_time")
-    got = {r["message_id"]: r["max_before"] for r in arrival_watermarks(topic).collect()}
-    ordered = [r["message_id"] for r in spark.read.parquet(folder).collect()]
-    by_id = dict((i, t) for i, t, _, _ in rows)
-    running = None
-    for mid in ordered:
-        assert got[mid] == running
-        running = by_id[mid] if running is None else max(running, by_id[mid])
-    late = late_messages(topic, 600, 0).collect()
-    for r in late:
-        assert r["window_end"] <= r["watermark"]
-    assert len(late) > 0
-
-
-def test_arrival_order_is_the_same_in_one_file_and_in_many(spark, scratch):
-    t0, rng = dt.datetime(2023, 7, 3), random.Random(9)
-    rows = [(i, t0 + dt.timedelta(seconds=i * 30 - (rng.randrange(3000) if rng.random() < 0.1 else 0)), None, b"{}")
-            for i in range(300)]
-    found = []
-    for name, files in (("one", 1), ("many", 20)):
-        for half in (rows[:150], rows[150:]):  # two writes, each of one or many files
-            spark.createDataFrame(half, ENVELOPE).repartitionByRange(files, "message_id").sortWithinPartitions(
-                "message_id").write.mode("append").parquet(f"{scratch}/{name}")
-        topic = read_topic(spark, f"{scratch}/{name}").select("message_id", "publish_time")
-        found.append({r["message_id"]: r["max_before"] for r in arrival_watermarks(topic).collect()})
-    times = [row[1] for row in rows]
-    assert found[0] == found[1] == {i: max(times[:i], default=None) for i in range(300)}
+def test_late_messages_follow_the_delivery_log(spark):
+    t0 = dt.datetime(2023, 7, 3, 10)
+
+    def at(seconds):
+        return t0 + dt.timedelta(seconds=seconds)
+
+    # Made-up posts; the job's window ends at 600 s and stays open for 10 s more.
+    bodies = [b'{"id": "1"}', b'{"id": "2"}', b'{"id": "3"}', b'{"title": "no id"}', b"broken", b'{"id": "6"}']
+    rows = [(k, at(590), None, body) for k, body in enumerate(bodies)] + [(2, at(590), None, bodies[2])]
+    arrivals = [(0, at(610)), (1, at(611)), (2, at(605)), (2, at(900)), (3, at(900)), (4, at(900))]
+    parsed = parse_messages(spark.createDataFrame(rows, ENVELOPE), ["id"])
+    late = late_messages(parsed, spark.createDataFrame(arrivals, "message_id long, arrival_time timestamp"),
+                         [("ids", 600, 10, has_key("id")), ("all", 300, 400, F.lit(True))]).collect()
+    assert [(r["job"], r["message_id"], r["window_end"], r["late_seconds"]) for r in late] == [("ids", 1, at(600), 1.0)]
+
+
+def test_values_at_ranks_equal_sorted_lists(spark):
+    rng = random.Random(8)
+    groups = {"hot": [rng.randrange(-500, 500) for _ in range(3000)], "one": [7], "same": [5] * 40}
+    rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v long")
+    n = F.col("n")
+    got = values_at_ranks(rows, ["k"], "v", {"least": F.lit(1), "middle": F.ceil(n / 2), "most": n}, 100).collect()
+    assert {r["k"]: (r["least"], r["middle"], r["most"]) for r in got} == {
+        k: (min(v), sorted(v)[(len(v) + 1) // 2 - 1], max(v)) for k, v in groups.items()}

@@ -10,9 +10,10 @@ import argparse
 import inspect
 import sys
 
-from tidewater.plans import comments, custom, exports, lateness, questions, streams, topics
+from tidewater.plans import (comments, community, custom, exports, lateness, participation, questions, streams,
+                             tag_trends, topics)
 
-MODULES = (questions, comments, exports, topics, streams, custom, lateness)
+MODULES = (questions, comments, exports, topics, streams, custom, lateness, community, tag_trends, participation)
 
 
 def jobs() -> dict:

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.messages import has_key, with_fields
 from tidewater.operators.windows import windowed_count
 from tidewater.plans.common import load
-from tidewater.session import new_work_dir
-from tidewater.sources.tables import read_numbered_lines
+from tidewater.sources.tables import line_numbers, split_lines
 
 EXPORT_FIELDS = ["id", "creation_date"]
 HOUR = 3600
@@ -60,39 +59,19 @@ SELECT file_name, line_no, id, creation_date, coalesce(valid, false) AS valid FR
 """
 
 
-def histogram_of_lines(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Counted lines per raw creation_date text of ``file_name, line_no, line`` rows.
+def histogram_of_files(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """Counted lines per raw creation_date text of a folder of JSON-lines export files.
 
     Lines that are not one JSON object, or lack the creation_date key, are
     appended to ``quarantine`` with their file name, line number and reason.
     """
+    lines = split_lines(spark, folder)
     parsed = parse_lines(lines)
     counted = F.col("valid") & has_key("creation_date")
-    bad = parsed.where(~counted).select(
-        "file_name", "line_no",
-        F.when(~F.col("valid"), F.lit("malformed")).otherwise(F.lit("missing_creation_date"))
-        .alias("reason"), "line")
-    bad.write.mode("append").parquet(quarantine)
-    return (parsed.where(counted).groupBy("creation_date")
-            .agg(F.count(F.lit(1)).alias("record_count")))
-
-
-def creation_date_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counted lines per raw creation_date text; bad lines go to a quarantine table."""
-    lines = load(spark, data_dir, "export_lines", ["file_name", "line_no", "line"])
-    return histogram_of_lines(lines, new_work_dir(spark, "export_quarantine"))
-
-
-def creation_date_histogram_of_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The same histogram straight from a folder of JSON-lines export files."""
-    return histogram_of_lines(read_numbered_lines(spark, folder),
-                              new_work_dir(spark, "export_quarantine"))
-
-
-CREATION_DATE_HISTOGRAM_SQL = PARSED_EXPORT_LINES_WITH + """
-SELECT creation_date, count(*) AS record_count FROM parsed
-WHERE valid AND has_creation_date GROUP BY creation_date
-"""
+    reason = F.when(~F.col("valid"), F.lit("malformed")).otherwise(F.lit("missing_creation_date"))
+    bad = parsed.where(~counted).select("file", "file_name", "block", "place", reason.alias("reason"), "line")
+    line_numbers(lines, bad).select("file_name", "line_no", "reason", "line").write.mode("append").parquet(quarantine)
+    return parsed.where(counted).groupBy("creation_date").agg(F.count(F.lit(1)).alias("record_count"))
 
 
 def export_records_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

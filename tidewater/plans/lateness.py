@@ -1,100 +1,102 @@
-"""Which messages would each windowed job drop as too late?
+"""How long messages take to arrive, and which come too late for a windowed job.
 
-For every message, in arrival order, the watermark it meets is the largest
-event time among the messages that arrived before it, minus the job's
-allowed lateness.  A message whose window ends at or before that watermark
-arrives after its window was closed, and the job drops it.
-
-Arrival order is the order of the topic's files and of the rows in each.  The
-running maximum is computed without a global sort: the maximum per block of
-rows, a prefix maximum over the (few) blocks, and a running maximum inside each.
+The delivery logs tell when a message first reached the subscriber.  A windowed job
+keeps a window open until its end plus the allowed lateness; a message that
+arrives later than that is no longer counted by a job that keeps up with its topic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.messages import parse_messages, valid_messages
-from tidewater.plans.common import load_topic
+from tidewater.functions.messages import has_key, parse_messages, strict_timestamp, valid_messages
+from tidewater.operators.quantiles import values_at_ranks
+from tidewater.operators.windows import tumbling_window
+from tidewater.plans.common import load, load_topic
 from tidewater.schemas import TOPIC_FIELDS, TOPIC_TABLES
 
-# The windowed jobs: name, topics read, window length (s), allowed lateness (s).
-WINDOWED_JOBS = [
-    ("hourly_post_counts", ["posts"], 3600, 10),
-    ("vote_breakdown", ["posts", "votes"], 3600, 100),
-    ("message_rate_per_minute", ["posts"], 60, 0),
-    ("tag_cardinality_stream", ["posts"], 300, 0),
-]
-
-
-BLOCK_ROWS = 1_000_000
-
-
-def arrival_watermarks(messages: DataFrame, time_col: str = "publish_time") -> DataFrame:
-    """Add ``max_before``: the largest event time among earlier arrivals (null for the first).
-
-    ``messages`` must come from a Parquet scan.  Files of one write
-    (``part-<number>-<write>``) follow their numbers, and writes follow the time
-    of their first file, so the order does not depend on how Spark splits the scan.
-    """
-    meta, kept = F.col("_metadata"), messages.columns
-    placed = messages.select(
-        *kept, meta["file_path"].alias("_file"), meta["file_name"].alias("_name"),
-        meta["file_modification_time"].alias("_written"), meta["row_index"].alias("_place"),
-        F.floor(meta["row_index"] / BLOCK_ROWS).alias("_block"))
-    blocks = placed.groupBy("_file", "_block").agg(
-        F.first("_name").alias("_name"), F.first("_written").alias("_written"), F.max(time_col).alias("_block_max"))
-    blocks = blocks.withColumn("_write", F.regexp_replace("_name", r"^part-\d+-", ""))
-    started = F.min("_written").over(Window.partitionBy("_write"))
-    # One row per block of rows: an ordered running maximum over few rows.
-    earlier = Window.orderBy("_started", "_write", "_name", "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    before = blocks.withColumn("_started", started).select(
-        "_file", "_block", F.max("_block_max").over(earlier).alias("_before_block"))
-    inside = Window.partitionBy("_file", "_block").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    running = placed.withColumn("_before_in_block", F.max(time_col).over(inside))
-    return running.join(before, ["_file", "_block"]).select(
-        *kept, F.greatest("_before_block", "_before_in_block").alias("max_before"))
-
-
-def late_messages(messages: DataFrame, window_seconds: int, lateness_seconds: int,
-                  time_col: str = "publish_time", marked: DataFrame | None = None) -> DataFrame:
-    """Messages arriving after their window's end plus the allowed lateness.
-
-    ``marked`` may pass the output of ``arrival_watermarks`` already
-    computed for the same messages, so several jobs share one computation.
-    """
-    marked = marked if marked is not None else arrival_watermarks(messages, time_col)
-    win = F.window(time_col, f"{window_seconds} seconds")
-    watermark = F.col("max_before") - F.make_dt_interval(secs=F.lit(lateness_seconds))
-    return (marked.withColumn("window_start", win.start).withColumn("window_end", win.end)
-            .withColumn("watermark", watermark)
-            .where(F.col("window_end") <= F.col("watermark"))
-            .withColumn("behind_seconds",
-                        F.unix_micros("watermark").cast("double") / 1e6
-                        - F.unix_micros(time_col).cast("double") / 1e6))
+HOUR = 3600
+SECOND = 1_000_000  # microseconds
+DELIVERY_TABLES = {"posts": "post_deliveries", "votes": "vote_deliveries", "users": "user_deliveries"}
+
+
+def _windowed_jobs(topic: str) -> list[tuple]:
+    """Jobs that read a topic: name, window length (s), allowed lateness (s), which messages they count."""
+    if topic == "votes":
+        return [("vote_breakdown", HOUR, 100, has_key("post_id"))]
+    return [("hourly_post_counts", HOUR, 10, has_key("creation_date")),
+            ("vote_breakdown", HOUR, 100, has_key("id")),
+            ("message_rate_per_minute", 60, 0, F.coalesce(strict_timestamp("creation_date").isNotNull(), F.lit(False))),
+            ("tag_cardinality_stream", 300, 0, F.lit(True))]
+
+
+def first_arrivals(deliveries: DataFrame) -> DataFrame:
+    """Each delivered message's first ``arrival_time`` and its number of ``deliveries``."""
+    return deliveries.groupBy("message_id").agg(F.min("arrival_time").alias("arrival_time"),
+                                                F.count(F.lit(1)).alias("deliveries"))
+
+
+def late_messages(messages: DataFrame, deliveries: DataFrame, jobs: list[tuple]) -> DataFrame:
+    """Messages of ``parse_messages`` that arrive after their window's end plus the lateness, per job."""
+    uses = [F.struct(F.lit(name).alias("job"), F.lit(length).alias("length"), F.lit(lateness).alias("lateness"),
+                     counted.alias("counted")) for name, length, lateness, counted in jobs]
+    valid = valid_messages(messages).select("message_id", "publish_time", F.array(*uses).alias("uses"))
+    once = valid.dropDuplicates(["message_id"]).join(first_arrivals(deliveries), "message_id")
+    rows = once.select("message_id", "publish_time", "arrival_time", F.inline("uses")).where("counted")
+    start = F.floor(F.unix_seconds("publish_time") / F.col("length")) * F.col("length")
+    closed = F.timestamp_seconds(start + F.col("length") + F.col("lateness"))
+    return rows.where(F.col("arrival_time") > closed).select(
+        "job", "message_id", "publish_time", F.timestamp_seconds(start).alias("window_start"),
+        F.timestamp_seconds(start + F.col("length")).alias("window_end"), "arrival_time",
+        ((F.unix_micros("arrival_time") - F.unix_micros(closed)) / SECOND).alias("late_seconds"))
 
 
 def late_messages_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every windowed job, the valid messages it drops as arriving too late.
-
-    Each topic is parsed and ordered once; the jobs reading it share that
-    work and differ only in window length and lateness.
-    """
-    marked = {}
-    for topic in {t for _, topics, _, _ in WINDOWED_JOBS for t in topics}:
-        raw = load_topic(spark, data_dir, TOPIC_TABLES[topic])
-        valid = valid_messages(parse_messages(raw, TOPIC_FIELDS[topic])).select(
-            "message_id", "publish_time")
-        marked[topic] = arrival_watermarks(valid)
-    parts = []
-    for job, topics, window_seconds, lateness in WINDOWED_JOBS:
-        for topic in topics:
-            late = late_messages(None, window_seconds, lateness, marked=marked[topic])
-            parts.append(late.select(
-                F.lit(job).alias("job"), F.lit(topic).alias("topic"), "message_id",
-                "publish_time", "window_start", "window_end", "watermark", "behind_seconds"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """For every windowed job, the messages that reach it after their window has closed for good."""
+    found = None
+    for topic in ("posts", "votes"):
+        messages = parse_messages(load_topic(spark, data_dir, TOPIC_TABLES[topic]), TOPIC_FIELDS[topic])
+        deliveries = load(spark, data_dir, DELIVERY_TABLES[topic], ["message_id", "arrival_time"])
+        late = late_messages(messages, deliveries, _windowed_jobs(topic)).withColumn("topic", F.lit(topic))
+        found = late if found is None else found.unionByName(late)
+    return found
+
+
+def delivery_delays(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per hour of ``publish_time``: messages, redeliveries, and median, 99% and greatest delay in seconds."""
+    once = messages.groupBy("message_id").agg(F.min("publish_time").alias("publish_time"))
+    delay = F.unix_micros("arrival_time") - F.unix_micros("publish_time")
+    rows = once.join(first_arrivals(deliveries), "message_id").select(
+        tumbling_window("publish_time", HOUR)["start"].alias("window_start"), delay.alias("delay"), "deliveries")
+    counts = rows.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("messages"), (F.sum("deliveries") - F.count(F.lit(1))).alias("redeliveries"),
+        (F.max("delay") / SECOND).alias("max_delay"))
+    n = F.col("n")
+    ranks = {"median_delay": F.ceil(n * 50 / 100), "p99_delay": F.ceil(n * 99 / 100)}
+    found = values_at_ranks(rows, ["window_start"], "delay", ranks, SECOND)
+    return counts.join(found, "window_start").select(
+        "window_start", (F.col("window_start") + F.make_dt_interval(hours=F.lit(1))).alias("window_end"), "messages",
+        "redeliveries", *[(F.col(name) / SECOND).alias(name) for name in ranks], "max_delay")
+
+
+def topic_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery delays of every topic and hour, to choose the allowed lateness of windowed jobs."""
+    found = None
+    for topic, log in DELIVERY_TABLES.items():
+        delays = delivery_delays(load(spark, data_dir, TOPIC_TABLES[topic], ["message_id", "publish_time"]),
+                                 load(spark, data_dir, log, ["message_id", "arrival_time"]))
+        delays = delays.select(F.lit(topic).alias("topic"), "*")
+        found = delays if found is None else found.unionByName(delays)
+    return found
+
+
+TOPIC_DELIVERY_DELAYS_SQL = " UNION ALL ".join(f"""
+SELECT '{topic}' AS topic, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS messages,
+       sum(deliveries - 1)::BIGINT AS redeliveries, quantile_disc(delay, 0.5) / 1e6 AS median_delay,
+       quantile_disc(delay, 0.99) / 1e6 AS p99_delay, max(delay) / 1e6 AS max_delay
+FROM (SELECT message_id, time_bucket(INTERVAL 1 HOUR, min(publish_time)) AS window_start,
+             epoch_us(min(arrival_time)) - epoch_us(min(publish_time)) AS delay,
+             count(DISTINCT arrival_time) AS deliveries
+      FROM {TOPIC_TABLES[topic]} JOIN {log} USING (message_id) GROUP BY message_id)
+GROUP BY window_start""" for topic, log in DELIVERY_TABLES.items())

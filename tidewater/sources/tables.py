@@ -63,21 +63,41 @@ def from_records(spark: SparkSession, rows: list, schema: StructType | str) -> D
     return spark.createDataFrame(rows, schema)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``file_name, line_no, line`` with exact 1-based line numbers.
+def split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``file, file_name, block, place, line``; large files are read by several tasks.
 
-    Each file is read whole (one task per file) and split on ``\\n``; a CR
-    before the newline stays part of its line, and a final newline does not
-    make an extra empty line.  Meant for export files of bounded size;
-    line numbers cannot be recovered exactly from split-based reads.
+    ``place`` ascends along the lines of a block (one task's part of a file);
+    ``line_numbers`` turns both into line numbers.  Only a line feed ends a line.
     """
     from pyspark.sql import functions as F
-    files = (spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"), F.col("value")))
-    body = F.when(F.col("value").endswith("\n"),
-                  F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    # The cores at hand decide how files are cut; two reads of one folder must cut them alike.
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    return spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"))
+
+
+def line_numbers(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the exact 1-based ``line_no`` to ``wanted``, some rows of the ``split_lines`` in ``lines``.
+
+    Lines are counted per block, and the blocks before one are added up.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.min("place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    blocks = blocks.select("file", "block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    numbered = wanted.join(blocks, ["file", "block"])
+    return numbered.withColumn("line_no", F.col("place") - F.col("_first") + F.col("_before") + 1).drop("_first", "_before")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``file_name, line_no, line``; a CR before the line feed stays part of its line."""
+    lines = split_lines(spark, path)
+    return line_numbers(lines, lines).select("file_name", "line_no", "line")
 
 
 def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None = None,
