@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidewater.llm.shared import staged, text_bytes
+from tidewater.llm.shared import release_memory, staged, text_bytes
 
 WINDOW = 10
 # Items are read in blocks of this many words, one automaton and one pass each,
@@ -189,7 +189,10 @@ def _search(shared: Broadcast):
                 found = found | set(old["items"])
             rows.append({"n_words": len(words), "spans": [x for span in spans for x in span],
                          "items": sorted(found)})
-        return pa.array(rows, kind)
+        hits = pa.array(rows, kind)
+        rows.clear()
+        release_memory()
+        return hits
 
     return search
 

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidewater.llm.shared import numbered, row_chunks, staged, text_bytes
+from tidewater.llm.shared import numbered, release_memory, row_chunks, staged, text_bytes
 
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.999
 MINIMA = 64
@@ -128,7 +128,10 @@ def _sketcher():
             base = len(out) - rows
             for k, row in enumerate(full):
                 out[base + row] = {"one": one[k], "two": two[k], "minima": low[k].tobytes(), "buckets": buckets[k]}
-        return pa.array(out, SKETCH)
+        sketches = pa.array(out, SKETCH)
+        out.clear()
+        release_memory()
+        return sketches
 
     return sketch
 
@@ -231,6 +234,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         root = _components(len(rows), partners())
         records = np.array([row["record"] for row in rows])
         yield pa.RecordBatch.from_arrays([pa.array(records), pa.array(records[root]), pa.array(links)], names)
+    release_memory()
 
 
 def _buckets(records: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from collections.abc import Iterator
 import numpy as np
 from tokenizers import Tokenizer
 
+from tidewater.llm.shared import release_memory
+
 # White space as tokenizers' patterns see it (the Unicode property).
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECE = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
@@ -112,6 +114,7 @@ class CachedEncoder:
         """Forget all but the pieces that came first, which come most."""
         if len(self.known) > KEPT_PIECES:
             self.known = dict(itertools.islice(self.known.items(), KEPT_PIECES))
+        release_memory()
 
     def stream(self, texts: list[str | None], group: int = 256) -> Iterator[np.ndarray]:
         """Ids of many texts in order, a group of texts at a time."""
