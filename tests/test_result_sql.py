@@ -11,7 +11,8 @@ import pytest
 
 from oracle import diff, duck_connection, duck_rows, spark_rows
 
-MODULES = ["questions", "topics", "comments", "exports", "streams", "custom", "tag_trends", "community", "participation", "lateness"]
+MODULES = ["questions", "topics", "comments", "exports", "streams", "custom", "tag_trends", "community", "participation", "lateness",
+           "impact"]
 
 
 def _pairs():

@@ -10,10 +10,11 @@ import argparse
 import inspect
 import sys
 
-from tidewater.plans import (comments, community, custom, exports, lateness, participation, questions, streams,
-                             tag_trends, topics)
+from tidewater.plans import (comments, community, custom, exports, impact, lateness, participation, questions,
+                             streams, tag_trends, topics)
 
-MODULES = (questions, comments, exports, topics, streams, custom, lateness, community, tag_trends, participation)
+MODULES = (questions, comments, exports, topics, streams, custom, lateness, community, tag_trends, participation,
+           impact)
 
 
 def jobs() -> dict:
