@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql.functions import spark_partition_id
 
-from tidewater.llm.html_text import extract_text, main_text
+from tidewater.llm.html_text import extract_text, main_text, template_classes
 
 FURNITURE = ("<nav><ul><li><a href='/x'>Menu {n}</a></li></ul></nav><!-- <p>no --><div class=\"ad top\">Buy {n}<div>now"
              "</div></div><script>var t = '</p>{n}';</script><form>Name <input></form>")
@@ -98,3 +98,33 @@ def test_pages_of_one_host_are_dealt_over_tasks(spark):
             spark.conf.set(key, value)
     assert sorted((row.page_id, row.text) for row in got) == [(n, str(n)) for n in range(200)]
     assert len({row.task for row in got}) > 1
+
+
+def test_tags_with_equal_occurrence_vectors_are_one_class(spark):
+    text = "Long text of the page " * 9
+    rows = [(f"http://a.com/{n}", f"<body><div class=q>x</div><div class=r>y</div>{'<dl class=s>z</dl><table>u</table>' * (n % 3)}"
+             f"<div class=story>{text}</div>") for n in range(12)]
+    rows += [("http://a.com/odd", f"<body><div class=q>x</div><div class=q>x</div><section>{text}</section>")]
+    classes = template_classes(spark.createDataFrame(rows, "url string, html string")).collect()
+    found = {(row.layout[0], row.pages, row.frame, *sorted(tag.token for tag in row.tags)) for row in classes}
+    assert found == {("div story", 12, True, "", "body", "div q", "div r", "div story"), ("div story", 8, False, "dl s", "table"),
+                     ("section", 1, True, "", "body", "section"), ("section", 1, False, "div q")}
+
+
+def test_layouts_without_telling_names(spark):
+    text = "Long text of the page " * 20
+    kinds = [f"<div class=a1><a href=/>Up</a></div><div class=x><h1>T{{}}</h1><p>{text}</div><div class=b>Other {{}}</div>",
+             f"<div class=y><h1>T{{}}</h1><section class=z>{text}</section></div><table><tr><td>Other {{}}</table>"]
+    rows = [(n, f"http://a.com/{n}", "<body>" + kinds[n % 2].format(n, n)) for n in range(30)]
+    got = extract_text(spark.createDataFrame(rows, "n int, url string, html string")).collect()
+    assert {row.n: row.text for row in got} == {n: f"T{n}\n{text.strip()}" for n in range(30)}
+
+
+def test_text_with_a_telling_name_stays_unless_the_template_repeats_it(spark):
+    story = "<article><p class=notice>Hint</p><p>" + "Long text of the page " * 20 + "</p>{}</article>"
+    about = "<p class='share'>The market share fell to 3%.</p>"
+    rows = [(n, "http://a.com/", story.format(about if n == 7 else "")) for n in range(30)]
+    got = extract_text(spark.createDataFrame(rows, "n int, url string, html string")).collect()
+    text = ("Long text of the page " * 20).strip()
+    assert {row.n: row.text for row in got} == {
+        n: text + ("\nThe market share fell to 3%." if n == 7 else "") for n in range(30)}

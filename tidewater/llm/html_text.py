@@ -1,15 +1,17 @@
 """Main text of web pages, by deducing each host's page template.
 
-Pages of one host come from one or several templates, whose elements occur once
-on most pages that have them.  On each page, the innermost element that holds most
-of the text is the core, and the widest one around it that adds text but no menus
-or the like is the article.  Elements that are articles on most of their pages, and
-stand on enough of the host's pages, are the host's articles; a page's text is all
-text in them.  Menus, adverts and other furniture inside or outside are told by
-their tags, classes, ids and roles.
-
-Only counts per host and tag are gathered, never a host's pages, so a host may
-hold any share of them.
+Pages of one host come from one or several templates.  On each page, the innermost
+element that holds most of the text is the core, and the widest one around it that adds
+text but no menus or the like may be the article.  Pages with the same such element share a
+layout.  Within a layout, tags with equal occurrence vectors (how often a tag is on each
+page) form a class.  The class of the page itself, whose tags are once on every page, is the
+layout's frame; the classes of tags on fewer pages nest in it.  The article elements of a host
+are those in the frames of enough of its pages, and a page's text is all text in the slots
+within them.  Menus, adverts and other furniture are told by their tags, classes, ids and
+roles; a paragraph or list item within an article only if the host's template repeats it.
+
+An occurrence vector is held as one number, the sum of a hash of each page and count, so
+only one row per host, layout and tag is gathered, never a host's pages.
 
 Defined results: a null or empty page, or one without text, gives an empty text;
 a page that lacks its host's article elements gives all its text but furniture;
@@ -26,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.shared import staged
 from tidewater.llm.url_rules import url_host
 
 MARKUP = re.compile(
@@ -54,8 +57,8 @@ SIBLINGS = {name: set(group.split()) for group in ("li", "dt dd", "td th", "tr",
 SCOPE = set("html body main article section nav aside header footer form fieldset figure blockquote ul ol menu dl table "
             "select".split())
 IN_HEAD = set("title base link meta".split())
-LEAST_SHARE = 0.05  # of a host's pages that an article element is on
-MOST_ARTICLES = 200  # more than can have that share, as few may be nested on a page
+TEXTS = ("p", "li")
+LEAST_SHARE = 0.05  # of a host's pages that a tag of its template is on
 SHARES = 64  # tasks that a host's pages are dealt over
 DEEPEST = 512  # as in browsers; deeper elements stand beside each other
 
@@ -163,10 +166,17 @@ def is_furniture(element: Element, in_article: bool) -> bool:
     return name in FURNITURE or bool(marks)
 
 
-def skip_furniture(elements: list[Element], articles: frozenset[str]) -> None:
+def is_named_text(element: Element) -> bool:
+    """A paragraph or list item with a name of page furniture: a notice, or just text about one."""
+    return element.name in TEXTS and not FURNITURE_NAMES.isdisjoint(element.token.split()[1:])
+
+
+def skip_furniture(elements: list[Element], articles: frozenset[str], repeated: frozenset[str] | None = None) -> None:
     """Mark furniture and all inside it, but nothing that holds the article.
 
-    On a page without an article, nothing that holds most of its text is marked.
+    On a page without an article, nothing that holds most of its text is marked.  ``repeated``
+    are the paragraphs and list items that the host's template repeats, where that is known;
+    others within an article are its text, whatever their names.
     """
     found = [e for e in elements if e.size and (e.name == "article" or e.token in articles)]
     holding = set()
@@ -184,7 +194,8 @@ def skip_furniture(elements: list[Element], articles: frozenset[str]) -> None:
                 element.token in articles and element.name not in ("html", "body")):
             within.add(element)
         element.skipped = element.parent.skipped or element.name in UNSEEN or (
-            element not in holding and is_furniture(element, element.parent in within))
+            element not in holding and is_furniture(element, element.parent in within)
+            and not (repeated is not None and element.parent in within and is_named_text(element) and element.token not in repeated))
 
 
 def article_elements(elements: list[Element]) -> list[Element]:
@@ -203,7 +214,7 @@ def article_elements(elements: list[Element]) -> list[Element]:
             parent.around += element.name in ("nav", "footer", "aside") or not FURNITURE_NAMES.isdisjoint(
                 set(element.token.split()[1:]) - WITHIN_ARTICLES)
     text = elements[0].size - elements[0].lost
-    holders = [e for e in elements[1:] if text and not e.skipped and e.name not in INLINE and e.name not in ("p", "li")
+    holders = [e for e in elements[1:] if text and not e.skipped and e.name not in INLINE and e.name not in TEXTS
                and 5 * (e.size - e.lost) >= 4 * text]
     if not holders:
         return []
@@ -211,23 +222,30 @@ def article_elements(elements: list[Element]) -> list[Element]:
     first = next((names.index(name) for name in ("article", "main") if name in names), len(names) - 1)
     while first and holders[first - 1].around == holders[first].around:
         first -= 1
-    return [] if names[first] in ("html", "body") else holders[first:]
+    if names[first] in ("html", "body"):
+        # Other elements beside the article aren't part of it; paragraphs and bare text of the page are.
+        first = next((k for k, name in enumerate(names) if name not in ("html", "body")), len(names))
+        around = holders[first - 1]
+        beside = sum(e.size for e in elements[1:] if e.parent is around and e.name not in TEXTS and e.name not in INLINE)
+        if around.size > beside:
+            return []
+    return holders[first:]
 
 
 def template_tokens(page: str | None) -> list[dict]:
     """Per tag of a page: how often it occurs, and whether it may be the article; an empty tag stands for the page."""
     elements, _ = parse_page(page or "")
     skip_furniture(elements, frozenset())
-    count = Counter(e.token for e in elements if not e.skipped and e.name not in INLINE and e.name not in ("p", "li"))
+    count = Counter(e.token for e in elements if is_named_text(e) or not (e.skipped or e.name in INLINE or e.name in TEXTS))
     found = {element.token for element in article_elements(elements)}
     return [{"token": token, "count": n, "article": token in found} for token, n in count.items()]
 
 
-def main_text(page: str | None, *article: str | None) -> str:
+def main_text(page: str | None, *article: str | None, repeated: frozenset[str] | None = None) -> str:
     """Text blocks inside the ``article`` elements (or all, where the page has no text in them), one a line."""
     articles = frozenset(filter(None, article))
     elements, flow = parse_page(page or "")
-    skip_furniture(elements, articles)
+    skip_furniture(elements, articles, repeated)
     chosen = set()
     for element in elements[1:]:
         if not element.skipped and (element.token in articles or element.parent in chosen):
@@ -277,37 +295,61 @@ def _tokens():
 
 def _extract():
     @F.arrow_udf("string")
-    def extract(pages: pa.Array, articles: pa.Array) -> pa.Array:
-        rows = zip(pages.to_pylist(), articles.to_pylist())
-        return pa.array([main_text(page, *(found or ())) for page, found in rows], pa.string())
+    def extract(pages: pa.Array, articles: pa.Array, repeated: pa.Array) -> pa.Array:
+        rows = zip(pages.to_pylist(), articles.to_pylist(), repeated.to_pylist())
+        return pa.array([main_text(page, *(found or ()), repeated=None if texts is None else frozenset(texts))
+                         for page, found, texts in rows], pa.string())
 
     return extract
 
 
-def host_articles(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, articles): the template elements that hold each host's main text."""
-    rows = pages.where(F.length(html_col) > 0).select(
-        url_host(F.col(url_col)).alias("host"), F.explode(_tokens()(html_col)).alias("t"))
-    tokens = rows.groupBy("host", "t.token").agg(
-        F.count("*").alias("pages"), F.count_if(F.col("t.count") == 1).alias("once"), F.count_if("t.article").alias("holding"))
-    # The empty tag, on all pages, comes first; each task sends only its first rows of a host.
-    by_pages = Window.partitionBy("host").orderBy(F.desc("pages"), "token")
-    likely = tokens.where("token = '' or 2 * once >= pages and 2 * holding >= pages").withColumn(
-        "place", F.row_number().over(by_pages)).where(F.col("place") <= MOST_ARTICLES)
-    supported = likely.withColumn("all", F.max("pages").over(Window.partitionBy("host"))).where(
-        (F.col("token") != "") & (F.col("pages") >= LEAST_SHARE * F.col("all")))
-    return supported.groupBy("host").agg(F.sort_array(F.collect_list("token")).alias("articles"))
+def template_classes(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """(host, layout, pages, tags, frame): classes of tags with equal occurrence vectors, and the pages they are on.
+
+    ``tags`` are (token, holding), ``holding`` the pages where the tag may be the article.
+    ``frame`` marks the class of the page itself, in which all others of the layout nest.
+    """
+    found = pages.where(F.length(html_col) > 0).select(
+        url_host(F.col(url_col)).alias("host"), F.xxhash64(url_col, html_col).alias("page"), _tokens()(html_col).alias("tokens"))
+    # The widest element that may be the article, and how many of its kind are on the page.
+    widest = F.get(F.filter("tokens", lambda t: t["article"]), F.lit(0))
+    rows = found.select("host", "page", F.struct(widest["token"], widest["count"]).alias("layout"), F.explode("tokens").alias("t"))
+    tags = rows.groupBy("host", "layout", "t.token").agg(
+        F.count("*").alias("pages"), F.count_if("t.article").alias("holding"),
+        F.sum(F.pmod(F.xxhash64("page", "t.count"), F.lit(1 << 31))).alias("vector"))
+    return tags.groupBy("host", "layout", "pages", "vector").agg(
+        F.collect_list(F.struct("token", "holding")).alias("tags"), F.max(F.col("token") == "").alias("frame")).drop("vector")
+
+
+def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """(host, articles, repeated): the elements that hold each host's main text, and texts that its template repeats.
+
+    ``repeated`` is null for a host with one page, which shows no repetition.
+    """
+    tags = template_classes(pages, url_col, html_col).select("host", "pages", "frame", F.inline("tags"))
+    totals = staged(tags.groupBy("host", "token").agg(
+        F.sum("pages").alias("pages"), F.sum("holding").alias("holding"),
+        F.sum(F.when(F.col("frame"), F.col("pages")).otherwise(0)).alias("framed")), "page-tags")
+    hosts = totals.where("token = ''").select("host", F.col("pages").alias("all"))
+    likely = totals.join(hosts, "host").where(F.col("pages") >= LEAST_SHARE * F.col("all"))
+    is_article = (F.col("token") != "") & (2 * F.col("framed") >= F.col("pages")) & (2 * F.col("holding") >= F.col("pages"))
+    is_text = F.split("token", " ")[0].isin(*TEXTS) & (F.col("pages") > 1)
+    return likely.groupBy("host").agg(
+        F.sort_array(F.collect_list(F.when(is_article, F.col("token")))).alias("articles"),
+        F.when(F.max("all") > 1, F.collect_list(F.when(is_text, F.col("token")))).alias("repeated"))
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Add ``text`` and ``n_chars`` to every page (replacing columns of these names)."""
-    # Each host is dealt over SHARES tasks, since one may hold a large part of all pages.
-    articles = host_articles(pages, url_col, html_col).select(
-        F.col("host").alias("its_host"), "articles", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("its_share"))
+    # Each host is dealt over SHARES tasks, since one may hold a large part of all pages.  Written
+    # first, the templates have a known size, and Spark need not shuffle the pages where they are few.
+    templates = staged(host_templates(pages, url_col, html_col), "page-templates").select(
+        F.col("host").alias("its_host"), "articles", "repeated",
+        F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("its_share"))
     dealt_by = [F.col(name) for name, kind in pages.dtypes if "map<" not in kind and "variant" not in kind]
     rows = pages.select(F.struct("*").alias("page"), url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"),
                         F.pmod(F.xxhash64(*dealt_by), F.lit(SHARES)).cast("int").alias("share"))
     same = (F.col("host") == F.col("its_host")) & (F.col("share") == F.col("its_share"))
-    found = rows.join(articles, same, "left").withColumn("text", _extract()("html", "articles"))
+    found = rows.join(templates, same, "left").withColumn("text", _extract()("html", "articles", "repeated"))
     kept = [F.col("page").getField(name).alias(name) for name in pages.columns if name not in ("text", "n_chars")]
     return found.select(*kept, "text", F.length("text").cast("bigint").alias("n_chars"))
