@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from tidewater.llm import near_duplicates
 from tidewater.llm.near_duplicates import connected, drop_near_copies, near_copy_classes
 
@@ -68,6 +70,12 @@ def test_split_and_tiled_buckets_lose_no_link(spark, scratch, monkeypatch):
     check(spark, scratch, rows(seed=4, groups=2, members=60))
 
 
+@pytest.mark.parametrize("words", [30, 700, 5000])
+def test_groups_of_long_texts_are_compared_in_tiles(spark, scratch, monkeypatch, words):
+    monkeypatch.setattr(near_duplicates, "GROUP_WORDS", words)
+    check(spark, scratch, rows(seed=6, groups=3, members=30))
+
+
 def test_connected_chains(spark):
     chain = [(k, k + 1) for k in range(0, 40)] + [(100, 90), (90, 95)]
     got = dict(map(tuple, connected(spark.createDataFrame(chain, "record long, root long")).collect()))

@@ -8,7 +8,8 @@ Runs are repeated until a linked pair has met with the target recall.  A bucket
 that is still large is split again on newly selected minima, and after
 ``SPLITS`` times it is compared in tiles, so none is cut short.  Small buckets
 are compared by brute force: first by their minima, then, for those that may be
-similar, by their full shingle sets.
+similar, by their full shingle sets.  Groups of long texts are compared in tiles
+too, so a task holds a bounded number of words, or two texts that are longer.
 
 Links inside a large group are never listed.  Each bucket reports its groups as
 stars around their first record, and each record's number of links; a pair that
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -37,6 +38,7 @@ from tidewater.llm.shared import numbered, release_memory, row_chunks, staged, t
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.999
 MINIMA = 64
 BUCKET_ROWS = 2000
+GROUP_WORDS = 4_000_000
 SPLITS = 2
 
 _rng = np.random.default_rng(20240229)
@@ -95,9 +97,9 @@ def _chosen(seed: np.ndarray, minima: np.ndarray, share: float) -> list[list[int
     return [row[mask].view(np.int64).tolist() for row, mask in zip(tokens, picked)]
 
 
-SKETCH_DDL = "struct<one:bigint,two:bigint,minima:binary,buckets:array<bigint>>"
-SKETCH = pa.struct([("one", pa.int64()), ("two", pa.int64()), ("minima", pa.binary()),
-                    ("buckets", pa.list_(pa.int64()))])
+SKETCH_DDL = "struct<one:bigint,two:bigint,words:int,minima:binary,buckets:array<bigint>>"
+SKETCH = pa.struct([("one", pa.int64()), ("two", pa.int64()), ("words", pa.int32()),
+                    ("minima", pa.binary()), ("buckets", pa.list_(pa.int64()))])
 
 
 def _sketcher():
@@ -124,10 +126,11 @@ def _sketcher():
                 seed = np.full(len(full), _mix(np.array([run + 1], np.uint64))[0])
                 for own, new in zip(buckets, _chosen(seed, minima, 1 / (SIMILARITY * MINIMA))):
                     own += new
-            low = minima.astype(np.uint8)
+            low, words = minima.astype(np.uint8), np.diff(offsets)[full]
             base = len(out) - rows
             for k, row in enumerate(full):
-                out[base + row] = {"one": one[k], "two": two[k], "minima": low[k].tobytes(), "buckets": buckets[k]}
+                out[base + row] = {"one": one[k], "two": two[k], "words": words[k], "minima": low[k].tobytes(),
+                                   "buckets": buckets[k]}
         sketches = pa.array(out, SKETCH)
         out.clear()
         release_memory()
@@ -261,6 +264,28 @@ def _buckets(records: DataFrame) -> DataFrame:
     return rows
 
 
+def _bounded(cells: DataFrame) -> DataFrame:
+    """(cell, record, copies) of ``cells``, with those of over ``GROUP_WORDS`` words dealt anew.
+
+    Their records form blocks of half that many words, and every two blocks meet in a cell of their own.
+    """
+    sizes = cells.groupBy("cell").agg(F.sum("words").alias("total")).where(F.col("total") > GROUP_WORDS)
+    large = staged(sizes.select("cell"), "long-cells").hint("merge")
+    columns = ["cell", "record", "copies"]
+    if large.isEmpty():
+        return cells.select(columns)
+    # A cell comes from one bucket, so its number of records is bounded.
+    ordered = Window.partitionBy("cell").orderBy("record")
+    before = F.sum("words").over(ordered) - F.col("words")
+    rows = cells.join(large, "cell").withColumn("part", F.floor(before / (GROUP_WORDS / 2)))
+    rows = rows.withColumn("block", F.dense_rank().over(Window.partitionBy("cell").orderBy("part")))
+    rows = rows.withColumn("blocks", F.max("block").over(Window.partitionBy("cell")))
+    others = F.filter(F.sequence(F.lit(1), "blocks"), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
+    tiles = F.transform(others, lambda k: F.xxhash64("cell", F.least("block", k), F.greatest("block", k)))
+    tiled = rows.select(F.explode(tiles).alias("cell"), "record", "copies")
+    return cells.join(large, "cell", "left_anti").select(columns).unionByName(tiled)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(record, class) of all records in ``links`` (record, root); class is the smallest record."""
     edges = staged(links.where("record != root").select(
@@ -295,12 +320,13 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       "sketches")
     same = ["one", "two"]
     records = staged(sketches.where("one is not null").groupBy(*same).agg(
-        F.min("row").alias("record"), F.count("*").alias("copies"), F.first("minima").alias("minima"),
-        F.first("buckets").alias("buckets")), "records")
-    cells = staged(_buckets(records).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _candidates, "cell bigint, record bigint").distinct(), "cells")
-    members = cells.groupBy("record").agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-    members = members.join(records.select("record", "copies").hint("merge"), "record")
+        F.min("row").alias("record"), F.count("*").alias("copies"), F.first("words").alias("words"),
+        F.first("minima").alias("minima"), F.first("buckets").alias("buckets")), "records")
+    cells = _buckets(records).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        _candidates, "cell bigint, record bigint").distinct()
+    cells = staged(cells.join(records.select("record", "copies", "words").hint("merge"), "record"), "cells")
+    members = _bounded(cells).groupBy("record").agg(
+        F.first("copies").alias("copies"), F.sort_array(F.collect_list("cell")).alias("cells"))
     texts = members.hint("merge").join(rows.select(F.col("row").alias("record"), "text"), "record")
     found = staged(texts.select(F.explode("cells").alias("cell"), "record", "copies", "cells", "text")
                    .repartition("cell").sortWithinPartitions("cell")
@@ -308,11 +334,12 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = connected(found)
     links = found.groupBy("record").agg(F.sum("links").alias("links"))
     records = records.select(*same, "record", "copies").join(classes, "record", "left").join(links, "record", "left")
-    named = sketches.select("row", "doc_id", *same).join(records, same, "left").select(
+    named = staged(sketches.select("row", "doc_id", *same).join(records, same, "left").select(
         "row", "doc_id", F.coalesce("class", "record", "row").alias("class"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"))
+        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links")), "classes")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")).alias("first")
-    sizes = named.groupBy("class").agg(first, F.count("*").alias("class_size"))
+    # Written first, so that Spark can split a class that holds much of the corpus.
+    sizes = staged(named.groupBy("class").agg(first, F.count("*").alias("class_size")), "class-sizes")
     return named.join(sizes, "class").select(
         "row", "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", "n_links",
         (F.col("row") == F.col("first.row")).alias("kept"))
