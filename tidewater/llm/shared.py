@@ -79,7 +79,14 @@ def fold(row_id: Column, folds: int = 5) -> Column:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table of the data folder; the path may be of any store Spark reads."""
+    """A Parquet table of the data folder; the path may be of any store Spark reads.
+
+    Texts can be long, so the session sends them to Python in batches bounded by bytes,
+    not only by rows, unless it has a bound of its own.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, CHUNK_BYTES)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import Adam, labelled_texts, sigmoid
+from tidewater.llm.shared import Adam, labelled_texts, release_memory, sigmoid
 
 SAMPLE_ROWS = 6000  # labelled texts to learn from
 FEATURES = 1000
@@ -119,7 +119,7 @@ class SeverityModel:
             features = self.known.get(word)
             if features is None:
                 features = tuple(f for f in word_features(word) if f in self.weights)
-                if len(self.known) < 200_000:
+                if len(self.known) < 100_000:
                     self.known[word] = features
             found.update(features)
         return sigmoid(sum(self.weights[f] for f in sorted(found)) - self.thresholds)
@@ -137,6 +137,7 @@ def severity(model: SeverityModel):
     @F.arrow_udf("struct<toxic_share:double,severity:double>")
     def score(texts: pa.Array) -> pa.Array:
         above = [shared.above(text) for text in texts.to_pylist()]
+        release_memory()
         return pa.array([{"toxic_share": float(a[0]), "severity": float(a.sum())} for a in above],
                         pa.struct([("toxic_share", pa.float64()), ("severity", pa.float64())]))
 
