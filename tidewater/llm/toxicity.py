@@ -127,7 +127,9 @@ class SeverityModel:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> SeverityModel:
     """Learn from a bounded sample of the documents that ``labels`` (doc_id, toxic) covers."""
-    return SeverityModel.fit(labelled_texts(docs, labels, "toxic", rows))
+    model = SeverityModel.fit(labelled_texts(docs, labels, "toxic", rows))
+    release_memory()
+    return model
 
 
 def severity(model: SeverityModel):
