@@ -70,6 +70,14 @@ def test_split_and_tiled_buckets_lose_no_link(spark, scratch, monkeypatch):
     check(spark, scratch, rows(seed=4, groups=2, members=60))
 
 
+def test_records_of_large_classes_stay_in_few_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 30)
+    shared = " ".join(f"w{k}" for k in range(300))
+    docs = spark.createDataFrame([(k, f"{shared} end{k}") for k in range(60)], "record long, text string")
+    records = docs.select("record", near_duplicates._sketcher()("text").alias("s")).select("record", "s.*")
+    assert near_duplicates._buckets(records).count() < 60 * 120
+
+
 @pytest.mark.parametrize("words", [30, 700, 5000])
 def test_groups_of_long_texts_are_compared_in_tiles(spark, scratch, monkeypatch, words):
     monkeypatch.setattr(near_duplicates, "GROUP_WORDS", words)

@@ -4,16 +4,17 @@ Two documents are linked if their sets of five-word shingles have a Jaccard
 similarity of at least 0.8.  Every distinct word sequence is embedded once as 64
 minima.  In a run, a record follows each minimum that a shared random function
 selects, about 1.25 of them, so records that share many minima meet in a bucket.
-Runs are repeated until a linked pair has met with the target recall.  A bucket
-that is still large is split again on newly selected minima, and after
-``SPLITS`` times it is compared in tiles, so none is cut short.  Small buckets
-are compared by brute force: first by their minima, then, for those that may be
-similar, by their full shingle sets.  Groups of long texts are compared in tiles
-too, so a task holds a bounded number of words, or two texts that are longer.
-
-Links inside a large group are never listed.  Each bucket reports its groups as
-stars around their first record, and each record's number of links; a pair that
-meets in several buckets counts in the first only.
+Runs are repeated until a linked pair has met with the target recall.  Records of
+large buckets are dealt again, by several minima at once, and a bucket that is
+still large is compared in tiles, so none is cut short.  In a bucket, records whose
+minima say that they may be similar are joined; what hangs together over all
+buckets is a group.  Each text goes to its one group, however many buckets it was
+in, and is compared there by its full shingle set.  Groups of long texts are compared
+in tiles too, so a task holds a bounded number of words, or two texts that are longer.
+
+Links inside a large group are never listed.  Each task reports its linked records as
+stars around their first one, and each record's number of links; a pair that
+meets in several tiles counts in the first only.
 
 Defined results: texts of fewer than five words are one shingle; documents
 without words (null, empty, punctuation) have no links; copies are linked to
@@ -39,13 +40,14 @@ WORDS, SIMILARITY, RECALL = 5, 0.8, 0.999
 MINIMA = 64
 BUCKET_ROWS = 2000
 GROUP_WORDS = 4_000_000
-SPLITS = 2
+SPLIT_MINIMA, SPLIT_KEYS = 4, 16  # a pair at the least similarity shares none of the keys once in 4000 times
 
 _rng = np.random.default_rng(20240229)
 _ODD = lambda size: _rng.integers(0, 2**64, size, dtype=np.uint64) | np.uint64(1)
 _BYTE, _FACTOR, _SHIFT = _ODD(256), _ODD(MINIMA), _rng.integers(0, 2**64, MINIMA, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+_SPLIT = np.array([_rng.choice(MINIMA, SPLIT_MINIMA, replace=False) for _ in range(SPLIT_KEYS)])
 
 # Word bytes: digits, letters (lower-cased) and all non-ASCII.
 _LETTER = np.array([byte + 32 if 65 <= byte <= 90 else byte if 48 <= byte <= 57 or 97 <= byte <= 122 or byte > 127
@@ -141,10 +143,12 @@ def _sketcher():
 
 def _splitter():
     @F.arrow_udf("array<bigint>")
-    def split(bucket: pa.Array, minima: pa.Array) -> pa.Array:
-        values = np.frombuffer(b"".join(minima.to_pylist()), np.uint8).reshape(-1, MINIMA)
-        seed = bucket.to_numpy(zero_copy_only=False).view(np.uint64)
-        return pa.array(_chosen(seed, values, 6 / (SIMILARITY * MINIMA)), pa.list_(pa.int64()))
+    def split(minima: pa.Array) -> pa.Array:
+        values = np.frombuffer(b"".join(minima.to_pylist()), np.uint8).reshape(-1, MINIMA).astype(np.uint64)
+        keys = np.repeat(np.arange(SPLIT_KEYS, dtype=np.uint64)[None], len(values), 0)
+        for place in range(SPLIT_MINIMA):
+            keys = _mix(keys * _BASE + values[:, _SPLIT[:, place]] + np.uint64(1))
+        return pa.array(keys.view(np.int64).tolist(), pa.list_(pa.int64()))
 
     return split
 
@@ -174,26 +178,36 @@ def _components(size: int, partners: Iterator[np.ndarray]) -> np.ndarray:
     return root
 
 
+def _alike(minima: np.ndarray, least: float) -> np.ndarray:
+    """First member of each member's group, in which neighbours have ``least`` minima in common.
+
+    A member is only compared with those that no group has reached yet.
+    """
+    root, left, rest = np.arange(len(minima)), np.arange(len(minima)), minima
+    while len(left):
+        first, reached = left[0], [left[0]]
+        left, rest = left[1:], rest[1:]
+        while reached and len(left):
+            near = np.count_nonzero(rest == minima[reached.pop()], axis=1) >= least
+            if near.any():
+                root[left[near]] = first
+                reached += left[near].tolist()
+                left, rest = left[~near], rest[~near]
+    return root
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Groups of records in a bucket whose minima say that they may be similar."""
+    """Records in a bucket whose minima say that they may be similar, as stars around the first."""
     least = MINIMA * SIMILARITY - 4 * math.sqrt(MINIMA * SIMILARITY * (1 - SIMILARITY))
-    cells, members = [], []
     for _, rows in _groups(batches):
         rows = sorted({row["record"]: row["minima"] for row in rows}.items())
         if len(rows) > 1:
             records = np.array([record for record, _ in rows])
-            minima = np.frombuffer(b"".join(m for _, m in rows), np.uint8).reshape(-1, MINIMA)
-            root = _components(len(rows), (np.flatnonzero((minima == own).sum(1) >= least) for own in minima))
-            for first in np.flatnonzero(np.bincount(root, minlength=len(rows)) > 1):
-                group = records[root == first]
-                place = np.arange(len(group), dtype=np.uint64) * _BASE
-                cell = np.add.reduce(_mix(group.astype(np.uint64) + place)).view(np.int64)
-                cells += [int(cell)] * len(group)
-                members += group.tolist()
-        if len(cells) > 10_000:
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(members)], ["cell", "record"])
-            cells, members = [], []
-    yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(members, pa.int64())], ["cell", "record"])
+            root = _alike(np.frombuffer(b"".join(m for _, m in rows), np.uint8).reshape(-1, MINIMA), least)
+            joined = root != np.arange(len(rows))
+            if joined.any():
+                yield pa.RecordBatch.from_arrays([pa.array(records[joined]), pa.array(records[root[joined]])],
+                                                 ["record", "root"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,28 +254,31 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     release_memory()
 
 
+def _large(rows: DataFrame) -> DataFrame:
+    """(bucket, size) of the buckets with over ``BUCKET_ROWS`` rows: few, as each stands for so many."""
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > BUCKET_ROWS)
+    return staged(sizes, "large-buckets")
+
+
 def _buckets(records: DataFrame) -> DataFrame:
-    """(bucket, record, minima) rows in which no bucket holds over ``BUCKET_ROWS`` rows."""
-    rows, done = records.select(F.explode("buckets").alias("bucket"), "record", "minima"), []
-    for depth in range(SPLITS + 1):
-        sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > BUCKET_ROWS)
-        large = staged(sizes, "large-buckets")
-        if large.isEmpty():
-            break
-        done.append(rows.join(large.hint("merge"), "bucket", "left_anti"))
-        rows = rows.join(large.hint("merge"), "bucket")
-        if depth < SPLITS:
-            rows = staged(rows.select(F.explode(_splitter()("bucket", "minima")).alias("bucket"), "record", "minima")
-                          .distinct(), "split-buckets")
-        else:  # near copies that share nearly everything: every two blocks meet in one tile
-            blocks = F.ceil(F.col("size") * 3 / BUCKET_ROWS).cast("int")
-            own = F.pmod(F.xxhash64("record"), blocks).cast("int")
-            tile = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64(
-                F.col("bucket"), F.least(own, other), F.greatest(own, other)))
-            rows = rows.select(F.explode(tile).alias("bucket"), "record", "minima")
-    for part in done:
-        rows = rows.unionByName(part)
-    return rows
+    """(bucket, record, minima) rows in which no bucket holds many more than ``BUCKET_ROWS`` rows."""
+    rows = records.select(F.explode("buckets").alias("bucket"), "record", "minima")
+    large = _large(rows)
+    if large.isEmpty():
+        return rows
+    done = rows.join(F.broadcast(large), "bucket", "left_anti")
+    # A record is dealt again once, not for each of its large buckets: near copies share nearly all of them.
+    again = rows.join(F.broadcast(large), "bucket", "left_semi").select("record", "minima").distinct()
+    rows = staged(again, "split-records").select(F.explode(_splitter()("minima")).alias("bucket"), "record", "minima")
+    large = _large(rows.select("bucket"))
+    done = done.unionByName(rows.join(F.broadcast(large), "bucket", "left_anti"))
+    # Near copies that share nearly everything: every two blocks meet in one tile.
+    rows = rows.join(F.broadcast(large), "bucket")
+    blocks = F.ceil(F.col("size") * 3 / BUCKET_ROWS).cast("int")
+    own = F.pmod(F.xxhash64("record"), blocks).cast("int")
+    tile = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64(
+        F.col("bucket"), F.least(own, other), F.greatest(own, other)))
+    return done.unionByName(rows.select(F.explode(tile).alias("bucket"), "record", "minima"))
 
 
 def _bounded(cells: DataFrame) -> DataFrame:
@@ -270,17 +287,18 @@ def _bounded(cells: DataFrame) -> DataFrame:
     Their records form blocks of half that many words, and every two blocks meet in a cell of their own.
     """
     sizes = cells.groupBy("cell").agg(F.sum("words").alias("total")).where(F.col("total") > GROUP_WORDS)
-    large = staged(sizes.select("cell"), "long-cells").hint("merge")
+    large = staged(sizes, "long-cells").hint("merge")
     columns = ["cell", "record", "copies"]
     if large.isEmpty():
         return cells.select(columns)
-    # A cell comes from one bucket, so its number of records is bounded.
-    ordered = Window.partitionBy("cell").orderBy("record")
-    before = F.sum("words").over(ordered) - F.col("words")
-    rows = cells.join(large, "cell").withColumn("part", F.floor(before / (GROUP_WORDS / 2)))
-    rows = rows.withColumn("block", F.dense_rank().over(Window.partitionBy("cell").orderBy("part")))
-    rows = rows.withColumn("blocks", F.max("block").over(Window.partitionBy("cell")))
-    others = F.filter(F.sequence(F.lit(1), "blocks"), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
+    # Blocks are cut from slices, so that no task orders the whole of a very large cell.
+    slices = F.ceil(F.col("total") / (100 * GROUP_WORDS))
+    rows = cells.join(large, "cell").withColumn("slice", F.pmod(F.xxhash64("record"), slices))
+    before = F.sum("words").over(Window.partitionBy("cell", "slice").orderBy("record")) - F.col("words")
+    block = F.struct("slice", F.floor(before / (GROUP_WORDS / 2)).alias("part")).alias("block")
+    rows = staged(rows.select(*columns, block), "blocks")
+    rows = rows.join(rows.groupBy("cell").agg(F.collect_set("block").alias("blocks")).hint("merge"), "cell")
+    others = F.filter("blocks", lambda k: (k != F.col("block")) | (F.size("blocks") == 1))
     tiles = F.transform(others, lambda k: F.xxhash64("cell", F.least("block", k), F.greatest("block", k)))
     tiled = rows.select(F.explode(tiles).alias("cell"), "record", "copies")
     return cells.join(large, "cell", "left_anti").select(columns).unionByName(tiled)
@@ -322,8 +340,9 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     records = staged(sketches.where("one is not null").groupBy(*same).agg(
         F.min("row").alias("record"), F.count("*").alias("copies"), F.first("words").alias("words"),
         F.first("minima").alias("minima"), F.first("buckets").alias("buckets")), "records")
-    cells = _buckets(records).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _candidates, "cell bigint, record bigint").distinct()
+    alike = _buckets(records).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        _candidates, "record bigint, root bigint")
+    cells = connected(alike).withColumnRenamed("class", "cell")
     cells = staged(cells.join(records.select("record", "copies", "words").hint("merge"), "record"), "cells")
     members = _bounded(cells).groupBy("record").agg(
         F.first("copies").alias("copies"), F.sort_array(F.collect_list("cell")).alias("cells"))
