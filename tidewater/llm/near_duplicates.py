@@ -65,7 +65,7 @@ def shingle_rows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]
     # Every text ends in a space, so that words of two texts never touch.
     texts = pc.binary_join_element_wise(texts.cast(pa.large_string()).fill_null(""), nothing, space)
     data, offsets = text_bytes(texts)
-    for start, end in row_chunks(offsets, 1 << 20):
+    for start, end in row_chunks(offsets, 1 << 17):  # the arrays below take many times the text's space
         part, ends = _LETTER[data[offsets[start]:offsets[end]]], offsets[start:end + 1] - offsets[start]
         inside = np.concatenate([[False], part > 0, [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
