@@ -5,13 +5,15 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tidewater.llm import token_codes
+from tidewater.llm import token_codes, tokenizing
 from tidewater.llm.packing import pack_documents, packed_sequences, plan_sequences
+from tidewater.llm.shared import text_bytes
 from tidewater.llm.token_codes import from_levels, to_levels, token_at, token_file_index, write_token_file
 from tidewater.llm.tokenizing import encoder, tokenizer_file
 
@@ -140,3 +142,31 @@ def test_words_encoded_together_have_the_tokenizer_s_ids(monkeypatch):
         for text in texts:
             assert coder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
             coder.trim()
+
+
+def test_words_stay_known_between_tasks():
+    """A worker that has met a word encodes it again without its tokenizer, also after its task has ended."""
+    coder = tokenizing.CachedEncoder(tokenizer_file(FILES[1]))
+    texts = [" ".join(f"w{n}" for n in range(start, start + 1000)) for start in range(0, 150_000, 1000)]
+    first = [ids.tolist() for ids in coder.stream(texts)]
+    coder.trim()
+    coder.tokenizer = coder.merges = None
+    assert [ids.tolist() for ids in coder.stream(texts)] == first
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_full_cache_keeps_the_ids_right(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHED_PIECES", 20)
+    path = tokenizer_file(name)
+    coder = tokenizing.CachedEncoder(path)
+    for text in [*TEXTS, "The Cat, the hat. (one) two\n\nThree four; five é six " * 2, "seven eight nine ten", *TEXTS]:
+        assert coder.encode(text).tolist() == reference(path, text)
+
+
+def test_white_space_is_that_of_the_tokenizers():
+    every = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    data, offsets = text_bytes(pa.array(every))
+    white = tokenizing.white_space(data)
+    found = {char for char, start in zip(every, offsets) if white[start]}
+    assert found == {char for char in every if char.isspace()} - set("\x1c\x1d\x1e\x1f")
+    assert white.sum() == sum(len(char.encode()) for char in found)

@@ -93,7 +93,7 @@ def _segments(path: str, end_id: int):
             return pa.RecordBatch.from_pylist([row], SEGMENT)
 
         for batch in batches:
-            for doc, ids in zip(batch.column(0).to_pylist(), coder.stream(batch.column(1).to_pylist())):
+            for doc, ids in zip(batch.column(0).to_pylist(), coder.stream(batch.column(1))):
                 parts += [ids, np.array([end_id], np.uint32)]
                 size += len(parts[-2]) + 1
                 docs.append(doc)
